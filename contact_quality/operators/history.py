@@ -146,16 +146,12 @@ def state_candidates(history: DataFrame) -> DataFrame:
 def merge_current_phone_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge raw history rows ``batch`` into a current-phone ``state``.
 
-    Only persons present in the batch are recomputed; every other state row
-    is carried over unchanged.
+    The state holds at most the deciding rows per person, so merging is one
+    aggregation over the state and the batch, and one join back to the keys.
     """
     fresh = state_candidates(batch)
-    if state is None:
-        return _state_from_candidates(fresh)
-    touched = fresh.select("person_id").distinct()
-    kept = state.join(touched, "person_id", "left_anti")
-    redo = state.join(touched, "person_id", "left_semi").unionByName(fresh)
-    return kept.select(*STATE_COLUMNS).unionByName(_state_from_candidates(redo))
+    candidates = fresh if state is None else state.select(*STATE_COLUMNS).unionByName(fresh)
+    return _state_from_candidates(candidates)
 
 
 def current_phone_from_state(state: DataFrame) -> DataFrame:

@@ -1 +1,187 @@
-"""Plans that write stages, evidence and reports."""
+"""Jobs that write stages, evidence and reports, and read them back.
+
+Outputs go to a fresh folder under the session's shared checkpoint folder
+unless the caller names one.  Each function returns what it wrote, read
+back, so the files themselves are what is checked.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from contact_quality.operators import history as hist
+from contact_quality.operators import report, rules
+from contact_quality.operators.universe import is_active
+from contact_quality.plans import inputs
+from contact_quality.session import new_run_dir
+from contact_quality.sinks import read_headed_csv, write_headed_csv, write_single_csv, write_stage
+from contact_quality.sinks.stages import is_complete, path_exists
+
+# Evidence of the five phone rules: (KPI code, active failing rows' columns).
+EVIDENCE_RULES = (
+    ("K.BMX.PE.00005.O.002", "phone_missing"),
+    ("K.BMX.PE.00005.O.003", "phone_bad_length"),
+    ("K.BMX.PE.00005.O.004", "phone_digit_run"),
+    ("K.BMX.PE.00005.O.006", "phone_sequence"),
+    ("K.BMX.PE.00005.O.007", rules.PHONE_SHARED),
+)
+EVIDENCE_SCHEMA = "KPI_Name string, person_id string, phone string, phone_count bigint"
+
+
+def _evidence_frame(universe: DataFrame, rule: str) -> DataFrame:
+    if rule == rules.PHONE_SHARED:
+        return rules.phone_shared(universe).where(is_active()).select(
+            "person_id", "phone", "phone_count"
+        )
+    return rules.flagged_rows(universe, rule, active_only=True).select("person_id", "phone")
+
+
+def write_evidence(universe: DataFrame, out_dir: str) -> dict[str, str]:
+    """One headed CSV folder per phone rule with its active failing rows.
+
+    Earlier files at the same paths are replaced.  Returns {KPI code: path}.
+    """
+    paths = {}
+    for kpi, rule in EVIDENCE_RULES:
+        path = f"{out_dir.rstrip('/')}/{kpi}"
+        write_headed_csv(_evidence_frame(universe, rule), path, mode="overwrite")
+        paths[kpi] = path
+    return paths
+
+
+def read_evidence(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Evidence files read back, tagged with their KPI code."""
+    frames = []
+    for kpi, path in paths.items():
+        has_count = kpi == rules.PHONE_SHARED_KPI
+        schema = "person_id string, phone string" + (", phone_count bigint" if has_count else "")
+        df = read_headed_csv(spark, path, schema)
+        if not has_count:
+            df = df.withColumn("phone_count", F.lit(None).cast("bigint"))
+        frames.append(df.select(F.lit(kpi).alias("KPI_Name"), "person_id", "phone", "phone_count"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def write_report(report_df: DataFrame, path: str) -> None:
+    """The report as one headed CSV file, replacing an earlier one."""
+    write_single_csv(report_df.select(*report.REPORT_COLUMNS), path, order_by=["KPI_Name"])
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    return read_headed_csv(spark, path, report.REPORT_SCHEMA)
+
+
+def rule_report_from_stage(spark: SparkSession, universe_stage: str, out_dir: str) -> DataFrame:
+    """Report job over a saved universe stage.
+
+    Reads the stage, writes the five evidence files and the report, and
+    returns the report read back.  The stage is read once per output; its
+    Parquet scan prunes to the columns each output needs.
+    """
+    universe = spark.read.parquet(universe_stage)
+    write_evidence(universe, f"{out_dir.rstrip('/')}/evidence")
+    report_path = f"{out_dir.rstrip('/')}/report"
+    write_report(report.kpi_report(universe), report_path)
+    return read_report(spark, report_path)
+
+
+# --- (spark, tables_dir) plans ---------------------------------------------
+
+
+def sink_parquet(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Save the current phones as a Parquet stage and read it back.
+
+    Writing to a path that already exists fails and leaves it unchanged.
+    """
+    target = path or new_run_dir(spark, "current-phone")
+    write_stage(inputs.current_phone(spark, tables_dir), target)
+    return spark.read.parquet(target)
+
+
+def sink_evidence(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the five phone-rule evidence files and read them back."""
+    target = out_dir or new_run_dir(spark, "evidence")
+    paths = write_evidence(inputs.universe_with_phone(spark, tables_dir), target)
+    return read_evidence(spark, paths)
+
+
+def sink_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the KPI report as one headed CSV file and read it back."""
+    target = path or new_run_dir(spark, "report")
+    write_report(report.kpi_report(inputs.universe_with_phone(spark, tables_dir)), target)
+    return read_report(spark, target)
+
+
+def write_id_extract(members: DataFrame, path: str) -> None:
+    """Conformed customer ids as one CSV file headed ``ID_CLIENTE``."""
+    write_single_csv(members.select(F.col("customer_id").alias("ID_CLIENTE")), path)
+
+
+def customer_id_extract(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Export every member's customer id to one headed CSV; return it read back."""
+    target = path or new_run_dir(spark, "customer-ids")
+    write_id_extract(inputs.members(spark, tables_dir), target)
+    return read_headed_csv(spark, target, "ID_CLIENTE int")
+
+
+def rule_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the universe stage, then run the report job from that stage."""
+    target = out_dir or new_run_dir(spark, "rule-report")
+    stage = f"{target}/universe"
+    write_stage(inputs.universe_with_phone(spark, tables_dir), stage)
+    return rule_report_from_stage(spark, stage, target)
+
+
+# --- batch merge of the current-phone table ---------------------------------
+
+
+def _month_start(c) -> F.Column:
+    return F.date_trunc("month", F.col(c).cast("timestamp_ntz"))
+
+
+def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> DataFrame:
+    """Maintain the current-phone table by merging monthly arrival batches.
+
+    Batches are the calendar months of ``loaded_at``, merged in order.  After
+    each merge the new state is written to ``<table_dir>/state-<month>`` and
+    read back, which cuts the lineage; a state folder is complete once Spark
+    has committed it.  A rerun resumes after the last complete month, so a
+    stop loses nothing and no batch is merged twice (merging one again would
+    change nothing anyway).  Returns the current-phone table.
+    """
+    months = [
+        r[0]
+        for r in history.select(_month_start("loaded_at").alias("m"))
+        .where(F.col("m").isNotNull())
+        .distinct()
+        .orderBy("m")
+        .collect()
+    ]
+    state = None
+    for start in months:
+        month = start.strftime("%Y-%m")
+        path = f"{table_dir.rstrip('/')}/state-{month}"
+        if is_complete(spark, path):
+            state = spark.read.parquet(path)
+            continue
+        if path_exists(spark, path):
+            raise RuntimeError(f"incomplete state {path}: move it aside before resuming")
+        # A range on loaded_at reaches the Parquet scan and skips row groups.
+        lo = F.lit(start).cast("timestamp_ntz")
+        batch = history.where(
+            (F.col("loaded_at") >= lo) & (F.col("loaded_at") < F.add_months(lo, 1).cast("timestamp_ntz"))
+        )
+        write_stage(hist.merge_current_phone_state(state, batch), path)
+        state = spark.read.parquet(path)
+    if state is None:
+        return spark.createDataFrame([], "person_id string, phone string")
+    return hist.current_phone_from_state(state)
+
+
+def phone_current_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    target = table_dir or new_run_dir(spark, "current-phone-table")
+    return merge_by_month(spark, inputs.phone_history(spark, tables_dir), target)

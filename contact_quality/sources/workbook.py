@@ -17,14 +17,20 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+# Ship this module's code with the task, so executors decode workbooks
+# whether or not the package is installed where they run.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -117,9 +123,19 @@ def read_workbook_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | No
                 el.clear()
 
 
-def _decode(
-    header_names: Sequence[str], output_names: Sequence[str]
-):
+def workbook_schema(columns: dict[str, str]) -> StructType:
+    """Schema of :func:`scan_xlsx` output for a header-to-column mapping."""
+    return StructType(
+        [StructField("workbook", StringType()), StructField("sheet_row", IntegerType())]
+        + [StructField(n, StringType()) for n in columns.values()]
+    )
+
+
+def decode_workbooks(columns: dict[str, str]):
+    """``mapInPandas`` function turning (path, content) rows into sheet rows."""
+    header_names: Sequence[str] = list(columns.keys())
+    output_names: Sequence[str] = list(columns.values())
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
@@ -158,12 +174,6 @@ def scan_xlsx(
     column per entry of ``columns``.  A header cell missing from a workbook
     gives NULL in its column.
     """
-    header_names = list(columns.keys())
-    output_names = list(columns.values())
-    schema = StructType(
-        [StructField("workbook", StringType()), StructField("sheet_row", IntegerType())]
-        + [StructField(n, StringType()) for n in output_names]
-    )
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
@@ -171,4 +181,4 @@ def scan_xlsx(
         .load(path)
         .select("path", "content")
     )
-    return files.mapInPandas(_decode(header_names, output_names), schema)
+    return files.mapInPandas(decode_workbooks(columns), workbook_schema(columns))

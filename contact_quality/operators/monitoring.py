@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts; the
-# estimates stay well inside a 2% error at this setting.
-DISTINCT_RSD = 0.004
+# Relative standard deviation of the HyperLogLog++ distinct counts (16384
+# registers): about 0.8% at large counts and far less at small ones, where
+# the sketch counts almost exactly.  Finer settings multiply the buffer and
+# slow the aggregation sharply for little gain.
+DISTINCT_RSD = 0.01
 
 # A phone is heavy when it carries at least this share of universe rows.
 HEAVY_SHARE = 0.001

@@ -117,15 +117,20 @@ def sink_report(spark: SparkSession, tables_dir: str, path: str | None = None) -
 
 
 def write_id_extract(members: DataFrame, path: str) -> None:
-    """Conformed customer ids as one CSV file headed ``ID_CLIENTE``."""
-    write_single_csv(members.select(F.col("customer_id").alias("ID_CLIENTE")), path)
+    """Conformed customer ids as one CSV file headed ``ID_CLIENTE``.
+
+    A NULL id is written as the empty quoted field ``""``: in a one-column
+    file a bare empty field would be a blank line, which readers skip.
+    """
+    ids = F.coalesce(F.col("customer_id").cast("string"), F.lit(""))
+    write_single_csv(members.select(ids.alias("ID_CLIENTE")), path)
 
 
 def customer_id_extract(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Export every member's customer id to one headed CSV; return it read back."""
     target = path or new_run_dir(spark, "customer-ids")
     write_id_extract(inputs.members(spark, tables_dir), target)
-    return read_headed_csv(spark, target, "ID_CLIENTE int")
+    return spark.read.option("header", True).schema("ID_CLIENTE int").csv(target)
 
 
 def rule_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ def query_sql(name: str) -> str:
     """A complete DuckDB statement for ``name`` over the input tables."""
     views = _read("universe_views").rstrip()
     body = _read(name).strip()
+    recursive = "RECURSIVE " if "reach AS (" in body else ""
     if body.startswith("#"):
-        return f"WITH {views}\n{body[1:].lstrip()}\n"
-    return f"WITH {views}\n{body}\n"
+        return f"WITH {recursive}{views}\n{body[1:].lstrip()}\n"
+    return f"WITH {recursive}{views}\n{body}\n"

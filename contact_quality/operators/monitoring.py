@@ -1,8 +1,8 @@
 """Fast monitoring figures: distinct counts, heavy phones and arrival lags.
 
-All three are single aggregations whose partial states are small and fixed
-in size (HyperLogLog registers, per-phone counts pre-aggregated map-side,
-quantile sketches), so they scale with the data without gathering it.
+All three are single aggregations whose partial states are small (fixed-size
+HyperLogLog sketches, per-phone counts combined map-side, quantile
+sketches), so they scale with the data without gathering it.
 """
 
 from __future__ import annotations
@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts (16384
-# registers): about 0.8% at large counts and far less at small ones, where
-# the sketch counts almost exactly.  Finer settings multiply the buffer and
-# slow the aggregation sharply for little gain.
-DISTINCT_RSD = 0.01
+# Size of the HyperLogLog sketches: 2^16 registers, about 0.4% standard
+# error at large counts and nearly exact counts at small ones.  The sketch is
+# a fixed 32 KiB binary buffer, merged map-side and then once per query.
+SKETCH_LG_K = 16
 
 # A phone is heavy when it carries at least this share of universe rows.
 HEAVY_SHARE = 0.001
@@ -35,8 +34,11 @@ _PARTS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[- ]([0-9]{2})[.:]([0-9]{2})[.:]([0-
 def approx_distinct_counts(universe: DataFrame) -> DataFrame:
     """Estimated distinct persons and distinct non-NULL phones of the universe."""
     return universe.agg(
-        F.approx_count_distinct("person_id", DISTINCT_RSD).cast("long").alias("persons_est"),
-        F.approx_count_distinct("phone", DISTINCT_RSD).cast("long").alias("phones_est"),
+        F.hll_sketch_agg("person_id", SKETCH_LG_K).alias("p"),
+        F.hll_sketch_agg("phone", SKETCH_LG_K).alias("t"),
+    ).select(
+        F.hll_sketch_estimate("p").cast("long").alias("persons_est"),
+        F.hll_sketch_estimate("t").cast("long").alias("phones_est"),
     )
 
 

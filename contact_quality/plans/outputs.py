@@ -144,7 +144,10 @@ def rule_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # --- batch merge of the current-phone table ---------------------------------
 
 
-def _month_start(c) -> F.Column:
+STATE_SCHEMA = "person_id string, day string, seq int, phone string, has_phone boolean"
+
+
+def _month_start(c: str) -> F.Column:
     return F.date_trunc("month", F.col(c).cast("timestamp_ntz"))
 
 
@@ -157,9 +160,14 @@ def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> D
     has committed it.  A rerun resumes after the last complete month, so a
     stop loses nothing and no batch is merged twice (merging one again would
     change nothing anyway).  Returns the current-phone table.
+
+    A batch is a range filter on ``loaded_at``; it reaches the Parquet scan,
+    and as the history is stored in arrival order, row-group statistics let
+    each batch skip the row groups of other months.
     """
+    base = table_dir.rstrip("/")
     months = [
-        r[0]
+        r.m
         for r in history.select(_month_start("loaded_at").alias("m"))
         .where(F.col("m").isNotNull())
         .distinct()
@@ -168,20 +176,17 @@ def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> D
     ]
     state = None
     for start in months:
-        month = start.strftime("%Y-%m")
-        path = f"{table_dir.rstrip('/')}/state-{month}"
+        path = f"{base}/state-{start.strftime('%Y-%m')}"
         if is_complete(spark, path):
-            state = spark.read.parquet(path)
+            state = spark.read.schema(STATE_SCHEMA).parquet(path)
             continue
         if path_exists(spark, path):
             raise RuntimeError(f"incomplete state {path}: move it aside before resuming")
-        # A range on loaded_at reaches the Parquet scan and skips row groups.
         lo = F.lit(start).cast("timestamp_ntz")
-        batch = history.where(
-            (F.col("loaded_at") >= lo) & (F.col("loaded_at") < F.add_months(lo, 1).cast("timestamp_ntz"))
-        )
+        hi = F.add_months(lo, 1).cast("timestamp_ntz")
+        batch = history.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
         write_stage(hist.merge_current_phone_state(state, batch), path)
-        state = spark.read.parquet(path)
+        state = spark.read.schema(STATE_SCHEMA).parquet(path)
     if state is None:
         return spark.createDataFrame([], "person_id string, phone string")
     return hist.current_phone_from_state(state)

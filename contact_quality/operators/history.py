@@ -157,3 +157,31 @@ def merge_current_phone_state(state: DataFrame | None, batch: DataFrame) -> Data
 def current_phone_from_state(state: DataFrame) -> DataFrame:
     """The current-phone table ``(person_id, phone)`` held by a state."""
     return state.where(F.col("has_phone")).select("person_id", "phone")
+
+
+# Distinct phones in one calendar year from which a person counts as churning.
+CHURN_MIN_PHONES = 3
+
+
+def phone_change_churn(history: DataFrame, min_phones: int = CHURN_MIN_PHONES) -> DataFrame:
+    """Persons whose phone changed to many different numbers within one year.
+
+    Per person and change year (first four characters of the change day):
+    the number of versions and of distinct non-NULL phones; rows with at
+    least ``min_phones`` distinct phones are returned.  Unstable contact
+    records and placeholder persons stand out.  Both counts are computed by
+    aggregating (person, year, phone) first, so a person holding a large share
+    of the history is combined map-side.
+    """
+    versions = phone_normalize(history).where(F.col("day").isNotNull())
+    per_phone = versions.groupBy(
+        "person_id", F.substring("day", 1, 4).alias("year"), "phone"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_phone.groupBy("person_id", "year")
+        .agg(
+            F.sum("n").cast("long").alias("versions"),
+            F.count("phone").cast("long").alias("distinct_phones"),
+        )
+        .where(F.col("distinct_phones") >= min_phones)
+    )

@@ -323,3 +323,33 @@ def evidence_by_rule(flags: DataFrame) -> DataFrame:
         "email_local",
         "email_domain",
     )
+
+
+def rule_overlap(flags: DataFrame) -> DataFrame:
+    """Rows failing both rules of every pair of rules, over all and active rows.
+
+    One aggregation with a conditional count per pair over the flags of
+    :func:`rule_flags`, reshaped to one row per pair (a rule paired with
+    itself gives its own numerator).  Shows which failures come together,
+    such as a missing phone with a missing e-mail.
+    """
+    names = [name for name, _ in ALL_RULES]
+    kpis = dict(ALL_RULES)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    aggs = []
+    for n, (a, b) in enumerate(pairs):
+        both = F.col(a) & F.col(b)
+        aggs.append(F.count_if(both).alias(f"v{n}"))
+        aggs.append(F.count_if(both & is_active()).alias(f"a{n}"))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(kpis[a]).alias("rule_a"),
+                F.lit(kpis[b]).alias("rule_b"),
+                F.col(f"v{n}").cast("long").alias("rows"),
+                F.col(f"a{n}").cast("long").alias("active_rows"),
+            )
+            for n, (a, b) in enumerate(pairs)
+        ]
+    )
+    return flags.agg(*aggs).select(F.inline(rows))

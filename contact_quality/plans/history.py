@@ -45,3 +45,8 @@ def phone_history_lookup(
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phone history read with the schema its Parquet file carries."""
     return read_parquet(spark, f"{tables_dir.rstrip('/')}/phone_history.parquet")
+
+
+def phone_change_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons with three or more distinct phones changed in one year."""
+    return hist.phone_change_churn(inputs.phone_history(spark, tables_dir))

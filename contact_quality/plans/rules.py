@@ -143,3 +143,9 @@ def rule_evidence_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every failing universe row of all eight rules, tagged by rule."""
     flags = rl.rule_flags(_universe(spark, tables_dir), _dictionary(spark, tables_dir))
     return rl.evidence_by_rule(flags)
+
+
+def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each pair of the eight rules, over all and active rows."""
+    flags = rl.rule_flags(_universe(spark, tables_dir), _dictionary(spark, tables_dir))
+    return rl.rule_overlap(flags)

@@ -116,6 +116,11 @@ def phone_sequence_rows(universe: DataFrame, active_only: bool = False) -> DataF
     )
 
 
+def phone_evidence(rows: DataFrame) -> DataFrame:
+    """Evidence columns of a phone rule: the person and the phone."""
+    return rows.select("person_id", "phone")
+
+
 def count_rule(universe: DataFrame, rule: str, column: str) -> DataFrame:
     """One row: the number of universe rows failing ``rule``."""
     return universe.agg(F.count_if(rule_by_name(rule).flag).cast("long").alias(column))

@@ -19,7 +19,7 @@ from contact_quality.plans.outputs import (
     write_evidence,
     write_report,
 )
-from contact_quality.sinks import StageStore, write_stage
+from contact_quality.sinks import StageStore, read_headed_csv, write_stage
 from contact_quality.sources import (
     scan_csv,
     scan_parquet,
@@ -151,8 +151,13 @@ def contact_quality_job(
 
 
 def read_domain_dictionary(spark: SparkSession, path: str) -> DataFrame:
-    """The accepted-suffix dictionary from a headed CSV with column ``DOMINIO``."""
-    return rules.domain_dictionary(scan_csv(spark, path), column="DOMINIO")
+    """The accepted-suffix dictionary from a headed CSV with column ``DOMINIO``.
+
+    A quoted empty entry (``""``) stays an empty suffix, which accepts an
+    empty second label such as the one of ``example.``; only a bare empty
+    field is NULL.
+    """
+    return rules.domain_dictionary(read_headed_csv(spark, path), column="DOMINIO")
 
 
 def email_quality_job(
@@ -174,7 +179,8 @@ def sales_totals_job(spark: SparkSession, sales_csv: str) -> DataFrame:
     return sales.sales_kpi(scan_csv(spark, sales_csv))
 
 
-def email_frequency_output(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_email_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The address frequency table an e-mail quality run saved under ``out_dir``."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/email_frequency").select(
         "person_id", "address", F.col("Contador")
     )

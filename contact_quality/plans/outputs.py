@@ -26,7 +26,6 @@ EVIDENCE_RULES = (
     ("K.BMX.PE.00005.O.006", "phone_sequence"),
     ("K.BMX.PE.00005.O.007", rules.PHONE_SHARED),
 )
-EVIDENCE_SCHEMA = "KPI_Name string, person_id string, phone string, phone_count bigint"
 
 
 def _evidence_frame(universe: DataFrame, rule: str) -> DataFrame:
@@ -34,7 +33,7 @@ def _evidence_frame(universe: DataFrame, rule: str) -> DataFrame:
         return rules.phone_shared(universe).where(is_active()).select(
             "person_id", "phone", "phone_count"
         )
-    return rules.flagged_rows(universe, rule, active_only=True).select("person_id", "phone")
+    return rules.phone_evidence(rules.flagged_rows(universe, rule, active_only=True))
 
 
 def write_evidence(universe: DataFrame, out_dir: str) -> dict[str, str]:

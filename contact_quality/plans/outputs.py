@@ -16,7 +16,7 @@ from contact_quality.operators.universe import is_active
 from contact_quality.plans import inputs
 from contact_quality.session import new_run_dir
 from contact_quality.sinks import read_headed_csv, write_headed_csv, write_single_csv, write_stage
-from contact_quality.sinks.stages import is_complete, path_exists
+from contact_quality.sinks.fs import is_complete, path_exists
 
 # Evidence of the five phone rules: (KPI code, active failing rows' columns).
 EVIDENCE_RULES = (
@@ -39,12 +39,13 @@ def _evidence_frame(universe: DataFrame, rule: str) -> DataFrame:
 def write_evidence(universe: DataFrame, out_dir: str) -> dict[str, str]:
     """One headed CSV folder per phone rule with its active failing rows.
 
-    Earlier files at the same paths are replaced.  Returns {KPI code: path}.
+    Earlier files at the same paths are replaced (moved aside, never
+    deleted).  Returns {KPI code: path}.
     """
     paths = {}
     for kpi, rule in EVIDENCE_RULES:
         path = f"{out_dir.rstrip('/')}/{kpi}"
-        write_headed_csv(_evidence_frame(universe, rule), path, mode="overwrite")
+        write_headed_csv(_evidence_frame(universe, rule), path)
         paths[kpi] = path
     return paths
 

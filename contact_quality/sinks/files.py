@@ -4,6 +4,10 @@ CSV outputs keep every value exactly: outer spaces are not trimmed, quotes
 are doubled inside quoted values, a NULL is written as an empty field and an
 empty string as ``""``, so reading back with :func:`read_headed_csv` keeps
 NULL and '' apart.
+
+Outputs that a rerun replaces are never deleted: an earlier output at the
+path is renamed to ``<path>.previous-<id>`` (kept for the operator to archive)
+and the new one is written in its place.
 """
 
 from __future__ import annotations
@@ -11,15 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from contact_quality.sinks.fs import move_aside, path_exists
+
 # Marker the reader treats as NULL.  Writers never emit it: a NULL is an
 # empty unquoted field, which Spark reads as NULL whatever this marker is,
 # while a quoted empty field stays ''.
 _READ_NULL_MARKER = "\u0000"
 
 
-def _csv_writer(df: DataFrame, mode: str):
+def _csv_writer(df: DataFrame):
     return (
-        df.write.mode(mode)
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -34,16 +40,23 @@ def write_stage(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_headed_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def _make_room(df: DataFrame, path: str, replace: bool) -> None:
+    if replace and path_exists(df.sparkSession, path):
+        move_aside(df.sparkSession, path, "previous")
+
+
+def write_headed_csv(df: DataFrame, path: str, replace: bool = True) -> None:
     """Write a headed CSV folder in parallel, one part file per partition.
 
-    With the default mode an earlier output at ``path`` is replaced.
+    With ``replace`` an earlier output at ``path`` is moved aside first;
+    otherwise the write fails if ``path`` exists.
     """
-    _csv_writer(df, mode).csv(path)
+    _make_room(df, path, replace)
+    _csv_writer(df).csv(path)
 
 
 def write_single_csv(
-    df: DataFrame, path: str, order_by: list[str] | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, order_by: list[str] | None = None, replace: bool = True
 ) -> None:
     """Write one headed CSV file (one part in the ``path`` folder).
 
@@ -54,7 +67,8 @@ def write_single_csv(
     single = df.repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)
-    _csv_writer(single, mode).csv(path)
+    _make_room(df, path, replace)
+    _csv_writer(single).csv(path)
 
 
 def read_headed_csv(

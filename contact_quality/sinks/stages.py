@@ -8,40 +8,17 @@ and is never taken as complete.  Such a folder is moved aside (renamed with a
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from contact_quality.sinks.files import write_stage
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a stage whose write committed."""
-    fs, p = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(p))
+from contact_quality.sinks.fs import is_complete, move_aside, path_exists
 
 
 def set_aside(spark: SparkSession, path: str) -> str:
     """Rename an incomplete stage out of the way; return its new name."""
-    fs, p = _fs_path(spark, path)
-    target = f"{path.rstrip('/')}.partial-{uuid.uuid4().hex}"
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(target)):
-        raise RuntimeError(f"could not move incomplete stage {path} aside")
-    return target
+    return move_aside(spark, path, "partial")
 
 
 class StageStore:

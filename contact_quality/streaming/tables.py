@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contact_quality.sinks.stages import _fs_path, is_complete
+from contact_quality.sinks.fs import fs_path, is_complete
 
 
 def version_path(table_dir: str, batch_id: int) -> str:
@@ -13,7 +13,7 @@ def version_path(table_dir: str, batch_id: int) -> str:
 
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
     """Path of the newest committed version (optionally older than ``before``)."""
-    fs, p = _fs_path(spark, table_dir)
+    fs, p = fs_path(spark, table_dir)
     if not fs.exists(p):
         return None
     best = None

@@ -16,7 +16,7 @@ from contact_quality.operators.universe import is_active
 from contact_quality.plans import inputs
 from contact_quality.session import new_run_dir
 from contact_quality.sinks import read_headed_csv, write_headed_csv, write_single_csv, write_stage
-from contact_quality.sinks.fs import is_complete, path_exists
+from contact_quality.sinks.fs import is_complete, move_aside, path_exists
 
 # Evidence of the five phone rules: (KPI code, active failing rows' columns).
 EVIDENCE_RULES = (
@@ -157,9 +157,10 @@ def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> D
     Batches are the calendar months of ``loaded_at``, merged in order.  After
     each merge the new state is written to ``<table_dir>/state-<month>`` and
     read back, which cuts the lineage; a state folder is complete once Spark
-    has committed it.  A rerun resumes after the last complete month, so a
-    stop loses nothing and no batch is merged twice (merging one again would
-    change nothing anyway).  Returns the current-phone table.
+    has committed it, and one left half-written by a stop is moved aside.  A
+    rerun resumes after the last complete month, so a stop loses nothing and
+    no batch is merged twice (merging one again would change nothing
+    anyway).  Returns the current-phone table.
 
     A batch is a range filter on ``loaded_at``; it reaches the Parquet scan,
     and as the history is stored in arrival order, row-group statistics let
@@ -181,7 +182,7 @@ def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> D
             state = spark.read.schema(STATE_SCHEMA).parquet(path)
             continue
         if path_exists(spark, path):
-            raise RuntimeError(f"incomplete state {path}: move it aside before resuming")
+            move_aside(spark, path, "partial")
         lo = F.lit(start).cast("timestamp_ntz")
         hi = F.add_months(lo, 1).cast("timestamp_ntz")
         batch = history.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))

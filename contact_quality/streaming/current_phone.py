@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contact_quality.operators import history as hist
-from contact_quality.sinks import write_stage
-from contact_quality.streaming.tables import latest_version, version_path
+from contact_quality.streaming.tables import commit_version, latest_version
 
 STATE_SCHEMA = "person_id string, day string, seq int, phone string, has_phone boolean"
 
@@ -20,12 +19,13 @@ STATE_SCHEMA = "person_id string, day string, seq int, phone string, has_phone b
 def _merge_into(state_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = version_path(state_dir, batch_id)
-        if latest_version(spark, state_dir) == target:
-            return
-        base = latest_version(spark, state_dir, before=batch_id)
-        state = spark.read.parquet(base) if base else None
-        write_stage(hist.merge_current_phone_state(state, batch), target)
+
+        def build() -> DataFrame:
+            base = latest_version(spark, state_dir, before=batch_id)
+            state = spark.read.schema(STATE_SCHEMA).parquet(base) if base else None
+            return hist.merge_current_phone_state(state, batch)
+
+        commit_version(spark, state_dir, batch_id, build)
 
     return merge
 

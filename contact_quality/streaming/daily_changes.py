@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contact_quality.functions import change_day
-from contact_quality.sinks import write_stage
-from contact_quality.streaming.tables import latest_version, version_path
+from contact_quality.streaming.tables import commit_version, latest_version
+
+PAIR_SCHEMA = "day string, person_id string, versions bigint"
 
 
 def _pair_counts(batch: DataFrame) -> DataFrame:
@@ -22,26 +23,28 @@ def _pair_counts(batch: DataFrame) -> DataFrame:
         batch.select(change_day("changed_at").alias("day"), "person_id")
         .where(F.col("day").isNotNull())
         .groupBy("day", "person_id")
-        .agg(F.count(F.lit(1)).alias("versions"))
+        .agg(F.count(F.lit(1)).cast("long").alias("versions"))
     )
 
 
 def _add_into(state_dir: str):
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = version_path(state_dir, batch_id)
-        if latest_version(spark, state_dir) == target:
-            return
-        base = latest_version(spark, state_dir, before=batch_id)
-        counts = _pair_counts(batch)
-        if base:
-            counts = (
-                spark.read.parquet(base)
+
+        def build() -> DataFrame:
+            base = latest_version(spark, state_dir, before=batch_id)
+            counts = _pair_counts(batch)
+            if base is None:
+                return counts
+            return (
+                spark.read.schema(PAIR_SCHEMA)
+                .parquet(base)
                 .unionByName(counts)
                 .groupBy("day", "person_id")
                 .agg(F.sum("versions").alias("versions"))
             )
-        write_stage(counts, target)
+
+        commit_version(spark, state_dir, batch_id, build)
 
     return add
 

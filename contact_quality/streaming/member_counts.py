@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from contact_quality.operators import conform
 from contact_quality.operators.universe import is_active
-from contact_quality.sinks import write_stage
 from contact_quality.sources.delimited import positional_schema
 from contact_quality.sources.workbook import decode_workbooks, workbook_schema
-from contact_quality.streaming.tables import latest_version, read_latest, version_path
+from contact_quality.streaming.tables import commit_version, read_latest
 
 CORPORATE_SCHEMA = (
     "customer_id string, active_flag string, customer_name string, "
@@ -85,9 +84,7 @@ def run_member_counts_stream(
     counts = member_counts(member_stream(spark, corporate, sme, retail, world, workbook_columns))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = version_path(result_dir, batch_id)
-        if latest_version(batch.sparkSession, result_dir) != target:
-            write_stage(batch, target)
+        commit_version(batch.sparkSession, result_dir, batch_id, lambda: batch)
 
     query = (
         counts.writeStream.outputMode("complete")

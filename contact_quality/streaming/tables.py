@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from contact_quality.sinks.fs import fs_path, is_complete
+from contact_quality.sinks import write_stage
+from contact_quality.sinks.fs import fs_path, is_complete, move_aside, path_exists
 
 
 def version_path(table_dir: str, batch_id: int) -> str:
@@ -35,3 +38,19 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+def commit_version(
+    spark: SparkSession, table_dir: str, batch_id: int, build: Callable[[], DataFrame]
+) -> None:
+    """Write version ``batch_id`` of a table unless it is already committed.
+
+    A replayed micro-batch finds its version committed and writes nothing; a
+    version left half-written by a failure is moved aside and written again.
+    """
+    target = version_path(table_dir, batch_id)
+    if is_complete(spark, target):
+        return
+    if path_exists(spark, target):
+        move_aside(spark, target, "partial")
+    write_stage(build(), target)

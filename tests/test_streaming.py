@@ -106,3 +106,19 @@ def test_member_counts_stream_counts_each_file_once(spark, scratch):
     assert second["PYMES"] == (1, 1, 0)
     third = {r.portfolio: tuple(r)[1:] for r in run_member_counts_stream(spark, *args).collect()}
     assert third == second
+
+
+def test_commit_version_skips_committed_and_redoes_partial(spark, scratch):
+    from contact_quality.streaming.tables import commit_version, latest_version, version_path
+
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    # A version folder without the commit marker stands for a failed write.
+    os.makedirs(version_path(f"{scratch}/t", 5))
+    _write(version_path(f"{scratch}/t", 5) + "/part-00000.parquet", "half written")
+    commit_version(spark, f"{scratch}/t", 5, lambda: df)
+    assert latest_version(spark, f"{scratch}/t") == version_path(f"{scratch}/t", 5)
+    calls = []
+    commit_version(spark, f"{scratch}/t", 5, lambda: calls.append(1) or df)
+    assert calls == []
+    assert [tuple(r) for r in spark.read.parquet(version_path(f"{scratch}/t", 5)).collect()] == [("a", 1)]
+    assert any(".partial-" in p for p in os.listdir(f"{scratch}/t"))

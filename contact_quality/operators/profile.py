@@ -41,3 +41,34 @@ def portfolio_overlap(members: DataFrame) -> DataFrame:
         )
         .where(F.col("portfolio_count") >= 2)
     )
+
+
+def person_email_conflicts(persons: DataFrame) -> DataFrame:
+    """Persons whose master rows disagree on the e-mail address.
+
+    One row per person with two or more distinct full addresses
+    (``local@domain`` as stored, both parts non-NULL) among its rows:
+    ``versions`` = its rows, ``addresses`` = distinct addresses, and
+    ``latest_address`` = the address of its latest row by ``created_at``
+    (the greater address on a tie).  Addresses are grouped per (person,
+    address) first, so a person with many rows is combined map-side.
+    """
+    address = F.when(
+        F.col("email_local").isNotNull() & F.col("email_domain").isNotNull(),
+        F.concat("email_local", F.lit("@"), "email_domain"),
+    )
+    per_address = persons.groupBy("person_id", address.alias("address")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("created_at").alias("last_seen"),
+    )
+    return (
+        per_address.groupBy("person_id")
+        .agg(
+            F.sum("n").cast("long").alias("versions"),
+            F.count("address").cast("long").alias("addresses"),
+            F.max(
+                F.when(F.col("address").isNotNull(), F.struct("last_seen", "address"))
+            ).getField("address").alias("latest_address"),
+        )
+        .where(F.col("addresses") >= 2)
+    )

@@ -97,3 +97,8 @@ def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
         inputs.persons(spark, tables_dir),
         inputs.phone_history(spark, tables_dir),
     )
+
+
+def person_email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons whose master rows carry two or more different e-mail addresses."""
+    return profile.person_email_conflicts(inputs.persons(spark, tables_dir))

@@ -81,12 +81,12 @@ def labelled(history: DataFrame) -> DataFrame:
 
 def training_rows(history: DataFrame, cutoff: str = LABEL_CUTOFF) -> DataFrame:
     """Labelled versions that arrived before ``cutoff``."""
-    return labelled(history).where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    return labelled(history).where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
 
 
 def held_out_rows(history: DataFrame, cutoff: str = LABEL_CUTOFF) -> DataFrame:
     """Labelled versions that arrived on or after ``cutoff``."""
-    return labelled(history).where(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return labelled(history).where(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp"))
 
 
 def fit(history: DataFrame, cutoff: str = LABEL_CUTOFF) -> LogisticRegressionModel:

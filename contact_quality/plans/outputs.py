@@ -147,8 +147,9 @@ def rule_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 STATE_SCHEMA = "person_id string, day string, seq int, phone string, has_phone boolean"
 
 
-def _month_start(c: str) -> F.Column:
-    return F.date_trunc("month", F.col(c).cast("timestamp_ntz"))
+def _next_month(month: str) -> str:
+    year, mon = int(month[:4]), int(month[5:7])
+    return f"{year + mon // 12:04d}-{mon % 12 + 1:02d}"
 
 
 def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> DataFrame:
@@ -169,22 +170,22 @@ def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> D
     base = table_dir.rstrip("/")
     months = [
         r.m
-        for r in history.select(_month_start("loaded_at").alias("m"))
+        for r in history.select(F.date_format("loaded_at", "yyyy-MM").alias("m"))
         .where(F.col("m").isNotNull())
         .distinct()
         .orderBy("m")
         .collect()
     ]
     state = None
-    for start in months:
-        path = f"{base}/state-{start.strftime('%Y-%m')}"
+    for month in months:
+        path = f"{base}/state-{month}"
         if is_complete(spark, path):
             state = spark.read.schema(STATE_SCHEMA).parquet(path)
             continue
         if path_exists(spark, path):
             move_aside(spark, path, "partial")
-        lo = F.lit(start).cast("timestamp_ntz")
-        hi = F.add_months(lo, 1).cast("timestamp_ntz")
+        lo = F.lit(f"{month}-01 00:00:00").cast(history.schema["loaded_at"].dataType)
+        hi = F.lit(f"{_next_month(month)}-01 00:00:00").cast(history.schema["loaded_at"].dataType)
         batch = history.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
         write_stage(hist.merge_current_phone_state(state, batch), path)
         state = spark.read.schema(STATE_SCHEMA).parquet(path)

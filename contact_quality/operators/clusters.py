@@ -56,21 +56,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             links.join(key_label, "key").groupBy("person_id").agg(F.min("label").alias("offer"))
         )
         hooked = labels.join(offered, "person_id", "left").select(
-            "person_id", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "person_id",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
         )
         parent = hooked.select(F.col("person_id").alias("label"), F.col("label").alias("up"))
         jumped = (
             hooked.join(parent, "label", "left")
-            .select("person_id", F.least("label", F.coalesce("up", "label")).alias("label"))
+            .select("person_id", "old", F.least("label", F.coalesce("up", "label")).alias("label"))
             .checkpoint()
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "person_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("person_id", "label")
         if changed == 0:
             return labels
 

@@ -36,3 +36,21 @@ def test_lookup_filter_reaches_scan(spark, small_tables):
 def test_projection_is_pruned(spark, small_tables):
     text = _plan_text(history.latest_phone_day(spark, small_tables))
     assert "ReadSchema: struct<person_id:string,changed_at:string>" in text
+
+
+def _scan_count(df) -> int:
+    return _plan_text(df).count("FileScan parquet")
+
+
+def test_adding_a_row_rule_adds_no_scan(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    from contact_quality.operators import rules as rule_ops
+    from contact_quality.plans import inputs
+
+    universe = inputs.universe_with_phone(spark, small_tables)
+    flags = [F.count_if(r.flag).alias(r.name) for r in rule_ops.row_rules()]
+    extra = F.count_if(F.col("phone").startswith("0")).alias("phone_starts_with_zero")
+    plain = universe.agg(F.count(F.lit(1)))
+    assert _scan_count(universe.agg(*flags)) == _scan_count(plain)
+    assert _scan_count(universe.agg(*flags, extra)) == _scan_count(plain)

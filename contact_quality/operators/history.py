@@ -15,7 +15,7 @@ only when the key table is small, and AQE splits a skewed join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contact_quality.functions import change_day, phone_text
@@ -112,25 +112,30 @@ STATE_COLUMNS = ("person_id", "day", "seq", "phone", "has_phone")
 
 
 def _state_from_candidates(candidates: DataFrame) -> DataFrame:
-    keys = (
-        candidates.groupBy("person_id")
-        .agg(F.max(F.struct("day", "seq")).alias("k"))
-        .select("person_id", F.col("k.day").alias("day"), F.col("k.seq").alias("seq"))
+    """Keep each person's rows at the greatest (day, seq), as state rows.
+
+    A merge sees the small state (the deciding rows of each person) plus one
+    batch of versions, so a rank window is used: Spark trims each person to
+    its top-ranked rows inside every map task before the one shuffle, and the
+    distinct that follows reuses that partitioning.  Rows at a key with a
+    NULL seq collapse into the person's marker row.
+    """
+    order = Window.partitionBy("person_id").orderBy(
+        F.col("day").desc(), F.col("seq").desc_nulls_last()
     )
-    with_phone = (
-        candidates.where(F.col("has_phone") & F.col("seq").isNotNull())
-        .join(keys.where(F.col("seq").isNotNull()), list(VERSION_KEY), "inner")
-        .select(*STATE_COLUMNS)
+    usable = F.col("has_phone") & F.col("seq").isNotNull()
+    return (
+        candidates.withColumn("_rank", F.rank().over(order))
+        .where(F.col("_rank") == 1)
+        .select(
+            "person_id",
+            "day",
+            "seq",
+            F.when(usable, F.col("phone")).alias("phone"),
+            usable.alias("has_phone"),
+        )
         .distinct()
     )
-    markers = keys.where(F.col("seq").isNull()).select(
-        "person_id",
-        "day",
-        "seq",
-        F.lit(None).cast("string").alias("phone"),
-        F.lit(False).alias("has_phone"),
-    )
-    return with_phone.unionByName(markers)
 
 
 def state_candidates(history: DataFrame) -> DataFrame:

@@ -144,7 +144,6 @@ def rule_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # --- batch merge of the current-phone table ---------------------------------
 
 
-STATE_SCHEMA = "person_id string, day string, seq int, phone string, has_phone boolean"
 
 
 def _next_month(month: str) -> str:
@@ -180,7 +179,7 @@ def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> D
     for month in months:
         path = f"{base}/state-{month}"
         if is_complete(spark, path):
-            state = spark.read.schema(STATE_SCHEMA).parquet(path)
+            state = spark.read.schema(hist.STATE_SCHEMA).parquet(path)
             continue
         if path_exists(spark, path):
             move_aside(spark, path, "partial")
@@ -188,7 +187,7 @@ def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> D
         hi = F.lit(f"{_next_month(month)}-01 00:00:00").cast(history.schema["loaded_at"].dataType)
         batch = history.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
         write_stage(hist.merge_current_phone_state(state, batch), path)
-        state = spark.read.schema(STATE_SCHEMA).parquet(path)
+        state = spark.read.schema(hist.STATE_SCHEMA).parquet(path)
     if state is None:
         return spark.createDataFrame([], "person_id string, phone string")
     return hist.current_phone_from_state(state)

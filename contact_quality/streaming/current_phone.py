@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 from contact_quality.operators import history as hist
 from contact_quality.streaming.tables import commit_version, latest_version
 
-STATE_SCHEMA = "person_id string, day string, seq int, phone string, has_phone boolean"
-
 
 def _merge_into(state_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -22,7 +20,7 @@ def _merge_into(state_dir: str):
 
         def build() -> DataFrame:
             base = latest_version(spark, state_dir, before=batch_id)
-            state = spark.read.schema(STATE_SCHEMA).parquet(base) if base else None
+            state = spark.read.schema(hist.STATE_SCHEMA).parquet(base) if base else None
             return hist.merge_current_phone_state(state, batch)
 
         commit_version(spark, state_dir, batch_id, build)

@@ -122,3 +122,24 @@ def test_commit_version_skips_committed_and_redoes_partial(spark, scratch):
     assert calls == []
     assert [tuple(r) for r in spark.read.parquet(version_path(f"{scratch}/t", 5)).collect()] == [("a", 1)]
     assert any(".partial-" in p for p in os.listdir(f"{scratch}/t"))
+
+
+def test_monthly_merge_resumes_after_a_stop(spark, small_tables, scratch):
+    from pyspark.sql import functions as F
+
+    from contact_quality.plans.outputs import merge_by_month
+    from contact_quality.sources import read_table
+
+    h = read_table(spark, small_tables, "phone_history")
+    early = h.where(F.col("loaded_at") < F.lit("2013-01-01 00:00:00").cast("timestamp"))
+    merge_by_month(spark, early, f"{scratch}/table").collect()
+    done = sorted(p for p in os.listdir(f"{scratch}/table") if p.startswith("state-"))
+    assert done and all(p < "state-2013" for p in done)
+    stamps = {p: os.path.getmtime(f"{scratch}/table/{p}/_SUCCESS") for p in done}
+    # A state folder without the commit marker stands for a stop during a write.
+    os.makedirs(f"{scratch}/table/state-2013-01")
+    got = Counter(tuple(r) for r in merge_by_month(spark, h, f"{scratch}/table").collect())
+    expected = Counter(tuple(r) for r in history.current_phone(h).collect())
+    assert got == expected
+    assert {p: os.path.getmtime(f"{scratch}/table/{p}/_SUCCESS") for p in done} == stamps
+    assert any(p.startswith("state-2013-01.partial-") for p in os.listdir(f"{scratch}/table"))

@@ -45,7 +45,7 @@ def _zero(c):
 
 def _row_rule_aggregates() -> list:
     aggs = [
-        F.count_distinct("person_id").alias("den_vig"),
+        F.count_distinct(F.struct("person_id")).alias("den_vig"),
         F.count_if(is_active()).alias("den_act"),
     ]
     for r in row_rules():
@@ -119,7 +119,7 @@ def email_report(universe: DataFrame, bad_domain: DataFrame) -> DataFrame:
     """Report rows for the missing-part and bad-domain e-mail rules."""
     missing = rule_by_name("email_missing")
     base = universe.agg(
-        F.count_distinct("person_id").alias("den_vig"),
+        F.count_distinct(F.struct("person_id")).alias("den_vig"),
         F.count_if(is_active()).alias("den_act"),
         F.count_if(missing.flag).alias("m_vig"),
         F.count_if(missing.flag & is_active()).alias("m_act"),

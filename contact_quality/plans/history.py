@@ -13,32 +13,39 @@ PLACEHOLDER_PERSON = "00000000"
 
 
 def phone_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person, change day and sequence of every phone version."""
     return hist.phone_version_keys(inputs.phone_history(spark, tables_dir))
 
 
 def phone_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every phone version with its trimmed, joined phone text."""
     return hist.phone_normalize(inputs.phone_history(spark, tables_dir))
 
 
 def latest_phone_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest change day per person."""
     return hist.latest_phone_day(inputs.phone_history(spark, tables_dir))
 
 
 def phone_change_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (person, change day) pairs."""
     return hist.phone_change_days(inputs.phone_history(spark, tables_dir))
 
 
 def latest_phone_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person, the latest day and that day's highest sequence."""
     return hist.latest_phone_version(inputs.phone_history(spark, tables_dir))
 
 
 def current_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's current phones, ties kept."""
     return inputs.current_phone(spark, tables_dir)
 
 
 def phone_history_lookup(
     spark: SparkSession, tables_dir: str, person_id: str = PLACEHOLDER_PERSON
 ) -> DataFrame:
+    """Every stored version of one person (the placeholder person by default)."""
     return hist.phone_history_lookup(inputs.phone_history(spark, tables_dir), person_id)
 
 

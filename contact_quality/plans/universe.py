@@ -38,10 +38,12 @@ def portfolio_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portfolio labels present among member rows."""
     return profile.distinct_portfolios(inputs.members(spark, tables_dir))
 
 
 def portfolio_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers listed under two or more portfolios, with their row counts."""
     return profile.portfolio_overlap(inputs.members(spark, tables_dir))
 
 
@@ -60,38 +62,47 @@ def feed_intake_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person rows matched to member rows by integer id."""
     return inputs.current_universe(spark, tables_dir)
 
 
 def active_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current universe rows whose flag, as text, contains the digit 1."""
     return uv.active_universe(inputs.current_universe(spark, tables_dir))
 
 
 def universe_with_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The universe every rule reads: current universe plus current phones."""
     return inputs.universe_with_phone(spark, tables_dir)
 
 
 def active_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Universe rows with active flag 1."""
     return uv.active_filter(inputs.universe_with_phone(spark, tables_dir))
 
 
 def orphan_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member rows that match no person, with the reason."""
     return uv.orphan_members(inputs.members(spark, tables_dir), inputs.persons(spark, tables_dir))
 
 
 def count_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the current universe."""
     return report.count_rows(inputs.current_universe(spark, tables_dir), "current_rows")
 
 
 def count_active_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active denominator: universe rows with active flag 1."""
     return report.count_active_rows(inputs.universe_with_phone(spark, tables_dir))
 
 
 def count_current_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current denominator: distinct persons of the universe."""
     return report.count_current_persons(inputs.universe_with_phone(spark, tables_dir))
 
 
 def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total against distinct keys for members, persons and latest change days."""
     return profile.key_uniqueness(
         inputs.members(spark, tables_dir),
         inputs.persons(spark, tables_dir),

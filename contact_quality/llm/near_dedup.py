@@ -246,23 +246,34 @@ def family_tiles(shared: DataFrame, percent: int) -> DataFrame:
     return placed.join(tiles, ["label", "block"]).select("tile", "set_id")
 
 
-def shingle_bitmaps(docs: DataFrame, words: int) -> DataFrame:
-    """set_id, the sorted shingles and their hashed bitmap of every text."""
+def shingle_bitmaps(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """set_id, the sorted shingles and their hashed bitmap of the wanted doc_ids.
+
+    A fixed-size table of hashed ids picks the texts, so they aren't shuffled; a
+    few other documents may slip through.
+    """
+    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(CELLS)).cast("int").alias("cell")
+    table = np.zeros(CELLS, bool)
+    table[wanted.select(cell).distinct().toArrow().column(0).to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                sets = [x for x in shingle_sets(batch.column(0).slice(at, 500), words) if len(x)]
+            texts = batch.column(1).filter(pa.array(table[batch.column(0).to_numpy()]))
+            for at in range(0, len(texts), 500):
+                sets = [x for x in shingle_sets(texts.slice(at, 500), words) if len(x)]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "set_id": pa.array([set_id(x) for x in sets], pa.int64()),
+                        "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                         "shingles": pa.array([x.tobytes() for x in sets], pa.binary()),
                         "bitmap": pa.array([bitmap(x).tobytes() for x in sets], pa.binary()),
                     }
                 )
 
-    return docs.select("text").mapInArrow(
-        build, "set_id long, shingles binary, bitmap binary"
+    return docs.select(cell, "text").mapInArrow(
+        build, "set_id long, n_shingles long, shingles binary, bitmap binary"
     )
 
 
@@ -279,20 +290,27 @@ def fold(bits: np.ndarray, width: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, width), axis=0)
 
 
+def possible(size: np.ndarray, bits: np.ndarray, a: int, percent: int) -> np.ndarray:
+    """The later sets of a tile whose bitmaps allow a link with the ``a``-th."""
+    later = slice(a + 1, len(size))
+    only_a = np.bitwise_count(bits[a] & ~bits[later]).sum(axis=1, dtype=np.int64)
+    only_b = np.bitwise_count(bits[later] & ~bits[a]).sum(axis=1, dtype=np.int64)
+    most = np.minimum(size[a] - only_a, size[later] - only_b)
+    return np.flatnonzero(100 * most >= percent * (size[a] + size[later] - most)) + a + 1
+
+
+def aligned(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """The bitmaps of a tile as rows of equal width."""
+    width = min(len(x) for x in bitmaps)
+    return np.stack([fold(x, width) for x in bitmaps])
+
+
 def linked(sets: list[np.ndarray], bitmaps: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set of a tile the first set of its component in the tile."""
-    count = len(sets)
-    root = np.arange(count)
+    root, bits = np.arange(len(sets)), aligned(bitmaps)
     size = np.array([len(x) for x in sets])
-    width = min(len(x) for x in bitmaps)
-    bits = np.stack([fold(x, width) for x in bitmaps])
-    for a in range(count - 1):
-        later = slice(a + 1, count)
-        only_a = np.bitwise_count(bits[a] & ~bits[later]).sum(axis=1, dtype=np.int64)
-        only_b = np.bitwise_count(bits[later] & ~bits[a]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(size[a] - only_a, size[later] - only_b)
-        possible = 100 * most >= percent * (size[a] + size[later] - most)
-        for b in np.flatnonzero(possible) + a + 1:
+    for a in range(len(sets) - 1):
+        for b in possible(size, bits, a, percent):
             if root[a] != root[b]:
                 both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 if 100 * both >= percent * (size[a] + size[b] - both):
@@ -301,32 +319,55 @@ def linked(sets: list[np.ndarray], bitmaps: list[np.ndarray], percent: int) -> n
     return root
 
 
-def tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, link): sets with the same link belong together."""
+def by_tile(rows: DataFrame, settle, schema: str) -> DataFrame:
+    """Apply ``settle(tile, rows)`` to the rows of each tile; it returns pairs.
+
+    Tiles come one after the other, so only one tile's rows are held at a time.
+    """
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, rows = None, []
         for batch in _with_end(batches):
             names = [None] if batch is None else batch.column(0).to_pylist()
             out = []
             for at, name in enumerate(names):
                 if name != tile:
-                    out += settle(tile, rows)
+                    out += settle(tile, rows) if len(rows) > 1 else []
                     tile, rows = name, []
                 if batch is not None:
                     rows.append([column[at] for column in batch.columns[1:]])
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "set_id": pa.array([x[0] for x in out], pa.int64()),
-                    "link": pa.array([x[1] for x in out], pa.int64()),
-                }
+            first, second = zip(*out, strict=True) if out else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(first, pa.int64()), pa.array(second, pa.int64())], schema.split()[::2]
             )
             # Rows that wait for the next batch must not hold on to this one.
             rows = [[pa.scalar(x.as_py(), x.type) for x in row] for row in rows]
 
+    return (
+        rows.repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(run, schema.replace(" long ", " long, "))
+    )
+
+
+def possible_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The tiles of two sets whose bitmaps allow a link."""
+
     def settle(tile, rows) -> list[tuple[int, int]]:
-        if len(rows) < 2:
+        size = np.array([row[1].as_py() for row in rows])
+        bits = aligned([np.frombuffer(row[2].as_buffer(), np.uint64) for row in rows])
+        if not any(len(possible(size, bits, a, percent)) for a in range(len(rows) - 1)):
             return []
+        return [(tile, row[0].as_py()) for row in rows]
+
+    rows = pairs.join(bitmaps, "set_id").select("tile", "set_id", "n_shingles", "bitmap")
+    return by_tile(rows, settle, "tile long set_id long")
+
+
+def tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, link): sets with the same link belong together."""
+
+    def settle(tile, rows) -> list[tuple[int, int]]:
         names = np.array([row[0].as_py() for row in rows])
         shingles = [np.frombuffer(row[1].as_buffer(), np.uint64) for row in rows]
         bitmaps = [np.frombuffer(row[2].as_buffer(), np.uint64) for row in rows]
@@ -335,13 +376,8 @@ def tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         joined = np.bincount(root, minlength=len(root))[root] > 1
         return list(zip(names[joined].tolist(), link[joined].tolist(), strict=True))
 
-    return (
-        tiles.join(sets, "set_id")
-        .select("tile", "set_id", "shingles", "bitmap")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(compare, "set_id long, link long")
-    )
+    rows = tiles.join(sets, "set_id").select("tile", "set_id", "shingles", "bitmap")
+    return by_tile(rows, settle, "set_id long link long")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -364,17 +400,21 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         )
     )
     shared = saved(shared_ends(sets, percent), "shared")
-    tiles = shared.where(~F.col("many")).select("tile", "set_id")
+
+    def bitmaps(members: DataFrame) -> DataFrame:
+        wanted = sets.select("set_id", F.col("first_id").alias("doc_id")).join(
+            members.select("set_id").distinct(), "set_id"
+        )
+        return shingle_bitmaps(docs, wanted, words)
+
+    # Whole sets are gathered only for pairs that their bitmaps leave open.
+    pairs = shared.where(~F.col("many")).select("tile", "set_id")
+    pairs = possible_pairs(pairs, bitmaps(pairs).drop("shingles"), percent)
+    tiles = saved(pairs, "pairs")
     large = shared.where("many")
     if not large.isEmpty():
-        tiles = tiles.unionByName(family_tiles(large, percent))
-    wanted = sets.select("set_id", F.col("first_id").alias("doc_id")).join(
-        shared.select("set_id").distinct(), "set_id"
-    )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(
-        wanted.select("doc_id"), "doc_id", "left_semi"
-    )
-    links = saved(tile_links(tiles, shingle_bitmaps(texts, words), percent), "links")
+        tiles = tiles.unionByName(saved(family_tiles(large, percent), "families"))
+    links = saved(tile_links(tiles, bitmaps(tiles), percent), "links")
 
     names = sets.select("set_id", "first_id")
     members = links.select(F.col("set_id").alias("person_id"), F.col("link").alias("key"))

@@ -12,6 +12,10 @@ data) and labels are propagated to a fixed point:
 3. every person jumps to its label's label (pointer jumping), which cuts the
    number of rounds on long chains.
 
+Joins to labels of keys and sizes of clusters also compare a hash of the key.
+The second key makes Spark shuffle both sides, and only then can it split the
+rows of a key that very many persons share.
+
 Labels start as the person ids, so at the fixed point each person carries
 the smallest person id of its cluster.  Each round's labels are checkpointed
 to the session's shared checkpoint folder, so lineage stays short and a lost
@@ -53,7 +57,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             links.join(labels, "person_id").groupBy("key").agg(F.min("label").alias("label"))
         )
         offered = (
-            links.join(key_label, "key").groupBy("person_id").agg(F.min("label").alias("offer"))
+            links.withColumn("hash", F.xxhash64("key"))
+            .join(key_label.withColumn("hash", F.xxhash64("key")), ["key", "hash"])
+            .groupBy("person_id")
+            .agg(F.min("label").alias("offer"))
         )
         hooked = labels.join(offered, "person_id", "left").select(
             "person_id",
@@ -77,6 +84,7 @@ def contact_clusters(persons: DataFrame, phones: DataFrame) -> DataFrame:
     nodes = persons.select("person_id").distinct()
     labels = connected_components(nodes, contact_links(persons, phones))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    sizes = sizes.withColumn("hash", F.xxhash64("label"))
+    return labels.withColumn("hash", F.xxhash64("label")).join(sizes, ["label", "hash"]).select(
         "person_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")
     )

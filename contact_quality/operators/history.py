@@ -6,11 +6,10 @@ breaks ties.  A person's current phone is the phone of the versions on the
 person's latest day carrying that day's highest sequence number; ties with
 different numbers all survive and exact repeats collapse.
 
-The latest key per person is a plain aggregation, ``max(struct(day, seq))``,
-which Spark pre-aggregates map-side, so a person holding a large share of
-the history (a placeholder id) never lands whole in one task.  The versions
-are then semi-joined back to that key; a broadcast is chosen by the planner
-only when the key table is small, and AQE splits a skewed join partition.
+Current phones come from a rank window over one scan and one shuffle of the
+history.  Spark trims every person to the top-ranked rows inside each map task
+first, so of a person holding a large share of the history (a placeholder id)
+only each task's latest versions meet.
 """
 
 from __future__ import annotations
@@ -73,10 +72,13 @@ def latest_phone_version(history: DataFrame) -> DataFrame:
 
 def current_phone_from_versions(versions: DataFrame) -> DataFrame:
     """Current phones from normalized versions ``(person_id, day, seq, phone)``."""
-    keys = _latest_keys(versions).where(F.col("seq").isNotNull())
-    dated = versions.where(F.col("day").isNotNull() & F.col("seq").isNotNull())
+    latest = Window.partitionBy("person_id").orderBy(
+        F.col("day").desc(), F.col("seq").desc_nulls_last()
+    )
     return (
-        dated.join(keys, list(VERSION_KEY), "inner")
+        versions.where(F.col("day").isNotNull())
+        .withColumn("_rank", F.rank().over(latest))
+        .where((F.col("_rank") == 1) & F.col("seq").isNotNull())
         .select("person_id", "phone")
         .distinct()
     )

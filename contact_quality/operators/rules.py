@@ -147,10 +147,23 @@ def shared_phone_counts(universe: DataFrame) -> DataFrame:
     )
 
 
+def _with_length(rows: DataFrame) -> DataFrame:
+    """Adds the phone's length as a second join key.
+
+    Totals are already partitioned by phone.  With another key Spark shuffles
+    them for the join, and only then can it split the rows of a hot phone.
+    """
+    return rows.withColumn("_length", F.length("phone"))
+
+
 def phone_shared(universe: DataFrame) -> DataFrame:
     """Universe rows whose phone is carried by two or more rows, with the count."""
-    counts = shared_phone_counts(universe).select("phone", "phone_count")
-    return universe.join(counts, "phone", "inner").select(*universe.columns, "phone_count")
+    counts = _with_length(shared_phone_counts(universe).select("phone", "phone_count"))
+    return (
+        _with_length(universe)
+        .join(counts, ["phone", "_length"], "inner")
+        .select(*universe.columns, "phone_count")
+    )
 
 
 def phone_shared_detail(universe: DataFrame) -> DataFrame:
@@ -163,6 +176,29 @@ def phone_shared_detail(universe: DataFrame) -> DataFrame:
     )
 
 
+def placeholder_phone_owners(universe: DataFrame, min_persons: int = 10) -> DataFrame:
+    """Persons whose phone is a placeholder, per portfolio.
+
+    A phone is a placeholder when at least ``min_persons`` persons carry it or it
+    holds a run of one digit.
+    """
+    carried = universe.where(F.col("phone").isNotNull())
+    owners = carried.select("portfolio", "person_id", "phone").distinct()
+    persons = _with_length(
+        owners.select("person_id", "phone")
+        .distinct()
+        .groupBy("phone")
+        .agg(F.count(F.lit(1)).alias("phone_persons"))
+    )
+    return (
+        _with_length(owners)
+        .join(persons, ["phone", "_length"])
+        .withColumn("has_digit_run", has_digit_run("phone"))
+        .where((F.col("phone_persons") >= min_persons) | F.col("has_digit_run"))
+        .select("portfolio", "person_id", "phone", "phone_persons", "has_digit_run")
+    )
+
+
 def multi_phone_persons(universe: DataFrame) -> DataFrame:
     """Persons with more than one universe row carrying a phone."""
     return (
@@ -268,8 +304,8 @@ def rule_flags(universe: DataFrame, dictionary: DataFrame) -> DataFrame:
     left joins to small per-key tables (shared phones, accepted labels,
     repeated address groups), next to the row-rule flags.
     """
-    shared = shared_phone_counts(universe).select(
-        "phone", F.lit(True).alias("_shared")
+    shared = _with_length(
+        shared_phone_counts(universe).select("phone", F.lit(True).alias("_shared"))
     )
     repeated = email_repeated(universe).select(
         F.col("person_id").alias("_rp"), F.col("address").alias("_ra"), F.lit(True).alias("_rep")
@@ -279,7 +315,8 @@ def rule_flags(universe: DataFrame, dictionary: DataFrame) -> DataFrame:
         "_address", concatenated_address("email_local", "email_domain")
     ).withColumn("_label2", normalized_label(domain_label("email_domain", 2)))
     flagged = (
-        base.join(shared, "phone", "left")
+        _with_length(base)
+        .join(shared, ["phone", "_length"], "left")
         .join(accepted, F.col("_label2") == F.col("_accepted"), "left")
         .join(
             repeated,

@@ -8,6 +8,7 @@ person master and phone history as Parquet.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from contact_quality.plans.outputs import (
     write_evidence,
     write_report,
 )
+from contact_quality.sinks.fs import fingerprint, move_aside, path_exists
 from contact_quality.sinks import StageStore, read_headed_csv, write_stage
 from contact_quality.sources import (
     scan_csv,
@@ -126,23 +128,27 @@ def contact_quality_job(
     persons_path: str,
     history_path: str,
     out_dir: str,
+    reuse: bool = True,
 ) -> DataFrame:
     """The whole job, files to files; returns the KPI report read back.
 
-    Writes ``stages/current_phone`` and ``stages/universe`` (Parquet),
+    Writes the current-phone and universe stages (Parquet, below ``stages``),
     ``evidence/<KPI code>`` (one headed CSV per phone rule, replaced on a
-    rerun) and ``report`` (one headed CSV, replaced on a rerun).  Stages of
-    an earlier complete run are reused, so a rerun gives the same outputs.
+    rerun) and ``report`` (one headed CSV, replaced on a rerun).  With
+    ``reuse``, complete stages that were built from the same, unchanged input
+    files are read again; otherwise all stages are built anew.
     """
     base = out_dir.rstrip("/")
-    store = StageStore(spark, reuse=True)
+    inputs = [feeds.corporate, feeds.sme, feeds.retail, feeds.world, persons_path, history_path]
+    stages = f"{base}/stages/{fingerprint(spark, inputs) if reuse else uuid.uuid4().hex}"
+    store = StageStore(spark, reuse=reuse)
     uni = _build_universe(
         spark,
         feeds,
         persons_path,
         history_path,
-        f"{base}/stages/current_phone",
-        f"{base}/stages/universe",
+        f"{stages}/current_phone",
+        f"{stages}/universe",
         store,
     )
     write_evidence(uni, f"{base}/evidence")
@@ -166,9 +172,12 @@ def email_quality_job(
     """E-mail report rows for missing parts and bad domains.
 
     The per-person address frequency table is saved as Parquet to
-    ``<out_dir>/email_frequency``.
+    ``<out_dir>/email_frequency``; that of an earlier run is moved aside.
     """
-    write_stage(rules.email_frequency(universe_df), f"{out_dir.rstrip('/')}/email_frequency")
+    path = f"{out_dir.rstrip('/')}/email_frequency"
+    if path_exists(spark, path):
+        move_aside(spark, path, "previous")
+    write_stage(rules.email_frequency(universe_df), path)
     labels = rules.email_domain_labels(universe_df)
     bad = rules.email_bad_domain(labels, read_domain_dictionary(spark, domains_csv))
     return report.email_report(universe_df, bad)

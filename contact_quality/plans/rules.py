@@ -92,6 +92,11 @@ def phone_shared_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.phone_shared_detail(_universe(spark, tables_dir))
 
 
+def placeholder_phone_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons whose current phone is a placeholder, per portfolio."""
+    return rl.placeholder_phone_owners(_universe(spark, tables_dir))
+
+
 def multi_phone_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons with more than one universe row carrying a phone."""
     return rl.multi_phone_persons(_universe(spark, tables_dir))

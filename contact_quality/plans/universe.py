@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contact_quality.operators import conform, profile, report
 from contact_quality.operators import universe as uv
 from contact_quality.plans import inputs
+from contact_quality.session import new_run_dir
 from contact_quality.sources import read_table
 
 
@@ -48,7 +49,19 @@ def portfolio_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_intake_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows whose id or flag is not a usable integer, one row per problem."""
+    """Feed rows whose id or flag is not a usable integer, one row per problem.
+
+    They are saved as ``quarantine`` beside the conformed ``members`` in a new
+    folder for this run, and read back from there.
+    """
+    folder = new_run_dir(spark, "feed-intake")
+    inputs.members(spark, tables_dir).write.parquet(f"{folder}/members")
+    intake_problems(spark, tables_dir).write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def intake_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The problems of all four feeds."""
     corporate = read_table(spark, tables_dir, "corporate_feed")
     sme = read_table(spark, tables_dir, "sme_feed")
     retail = conform.retail_fields(read_table(spark, tables_dir, "retail_feed"))

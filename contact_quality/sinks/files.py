@@ -77,6 +77,7 @@ def read_headed_csv(
     """Read a headed CSV written by this module, keeping NULL and '' apart."""
     reader = (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", _READ_NULL_MARKER)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def fs_path(spark: SparkSession, path: str):
@@ -27,6 +28,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of all files below ``paths``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(paths)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    )
+    total = files.agg(F.count("file"), F.bit_xor("file")).first()
+    return f"{total[0]}-{(total[1] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def move_aside(spark: SparkSession, path: str, label: str) -> str:
     """Rename ``path`` to ``<path>.<label>-<id>``, keeping its files; return the new name."""
     fs, p = fs_path(spark, path)

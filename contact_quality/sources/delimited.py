@@ -52,17 +52,21 @@ def scan_delimited(
     return reader.csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Comma-delimited text with a header row."""
+def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Comma-delimited text with a header row.
+
+    Quoted values may hold line breaks, so a file is read by one task: large
+    tables come as many files.  ``multi_line=False`` splits large files instead.
+    """
     return scan_delimited(spark, path, ",", header=True, multi_line=multi_line)
 
 
-def scan_pipe(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def scan_pipe(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """'|'-delimited text with a header row (the corporate feed's format)."""
     return scan_delimited(spark, path, "|", header=True, multi_line=multi_line)
 
 
-def scan_tab(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def scan_tab(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Tab-delimited text with a header row (the small-business feed's format)."""
     return scan_delimited(spark, path, "\t", header=True, multi_line=multi_line)
 

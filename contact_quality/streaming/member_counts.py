@@ -36,6 +36,7 @@ def _csv_stream(spark: SparkSession, path: str, sep: str, header: bool, schema):
         spark.readStream.schema(schema)
         .option("sep", sep)
         .option("header", header)
+        .option("multiLine", header)
         .option("quote", '"')
         .option("escape", '"')
         .csv(path)

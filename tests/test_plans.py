@@ -54,3 +54,38 @@ def test_adding_a_row_rule_adds_no_scan(spark, small_tables):
     plain = universe.agg(F.count(F.lit(1)))
     assert _scan_count(universe.agg(*flags)) == _scan_count(plain)
     assert _scan_count(universe.agg(*flags, extra)) == _scan_count(plain)
+
+
+def test_universe_scans_and_shuffles_the_history_once(spark, small_tables):
+    text = _plan_text(history.current_phone(spark, small_tables))
+    assert text.count("FileScan parquet") == 1
+    assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_rows_of_a_hot_phone_are_split(spark):
+    from pyspark.sql import functions as F
+
+    from contact_quality.operators import rules as rule_ops
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(0, 200_000, 1, 8).select(
+            F.sha2(F.col("id").cast("string"), 256).alias("person_id"),
+            F.lit(1).alias("active_flag"),
+            F.when(F.col("id") % 3 == 0, "5500000000").otherwise((F.col("id") % 50_000).cast("string")).alias("phone"),
+        )
+        shared = rule_ops.phone_shared(rows)
+        shared.collect()
+        assert "skew=true" in _plan_text(shared)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -208,3 +208,37 @@ def test_sink_parquet_and_merge(spark, small_tables, scratch):
     with pytest.raises(AnalysisException):
         outputs.sink_parquet(spark, small_tables, f"{scratch}/cp")
     assert Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/cp").collect()) == expected
+
+
+def test_line_breaks_inside_quoted_values(spark, tmp_path):
+    from contact_quality.sinks.files import read_headed_csv
+    from contact_quality.sources import delimited
+
+    value = 'x\ny, "z" | \t end'
+    readers = {",": delimited.scan_csv, "|": delimited.scan_pipe, "\t": delimited.scan_tab}
+    for number, (sep, read) in enumerate(readers.items()):
+        quoted = '"' + value.replace('"', '""') + '"'
+        (tmp_path / f"{number}.txt").write_text(f"a{sep}b\n{quoted}{sep}1\n2{sep}3\n")
+        rows = read(spark, str(tmp_path / f"{number}.txt")).collect()
+        assert [tuple(r) for r in rows] == [(value, "1"), ("2", "3")]
+    assert read_headed_csv(spark, str(tmp_path / "0.txt")).count() == 2
+
+
+def test_input_fingerprint_follows_the_files(spark, tmp_path):
+    from contact_quality.sinks.fs import fingerprint
+
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed/a").write_text("1")
+    first = fingerprint(spark, [str(tmp_path / "feed")])
+    assert fingerprint(spark, [str(tmp_path / "feed")]) == first
+    (tmp_path / "feed/b").write_text("2")
+    assert fingerprint(spark, [str(tmp_path / "feed")]) != first
+
+
+def test_intake_saves_problems_apart_from_members(spark, small_tables):
+    from contact_quality.plans import inputs, universe
+
+    problems = universe.feed_intake_validation(spark, small_tables)
+    folder = problems.inputFiles()[0].rsplit("/quarantine/", 1)[0]
+    assert spark.read.parquet(f"{folder}/members").count() == inputs.members(spark, small_tables).count()
+    assert problems.count() == universe.intake_problems(spark, small_tables).count() > 0

@@ -55,7 +55,7 @@ def tokenise(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         task, seen, fulls = TaskContext.get().partitionId(), np.zeros(length, np.int64), 0
-        for batch in batches:
+        for batch in (x.slice(at, 2000) for x in batches for at in range(0, x.num_rows, 2000)):
             rows = []
             for ids in encoder.encode_column(batch.column(1)):
                 full, size = divmod(len(ids) + 1, length)

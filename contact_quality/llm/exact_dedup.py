@@ -8,7 +8,8 @@ bucket, so the index is not shuffled however large it has grown.
 
 Defined results: a null text counts as empty; equal texts in one batch keep
 the largest ``doc_id``; a text that an earlier batch kept is dropped in later
-ones; an empty table gives an empty result; other columns are ignored.
+ones; a document without id stays only if no other has its text; an empty table
+gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFram
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
     )
 

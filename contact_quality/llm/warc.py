@@ -12,7 +12,8 @@ piece by piece; a record's headers give the length of its block, and the
 payload's digest is computed on the way and compared with the one stored.
 
 Defined results: a null page counts as empty; a null or odd url is written
-percent-encoded; a revisit reports the length and digest of the page it repeats.
+percent-encoded; a revisit reports the length and digest of the page it repeats;
+pages without an id are always stored as responses.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ LEAST_REVISITED = 100
 PIECE, INFLATED = 1 << 16, 1 << 20
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-_ID = "urn:x-page:"
+_ID, _NO_ID = "urn:x-page:", "none"
 
 
 def plan_records(pages: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def record(page_id, url, html: bytes, digest, size, refers_to, date: str) -> byt
     block = _HTTP % size + (b"" if revisit else html)
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{_ID}{page_id}>",
+        "WARC-Record-ID": f"<{_ID}{_NO_ID if page_id is None else page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -186,9 +187,10 @@ def read_record(pieces: Iterator[bytes]) -> dict | None:
         raise ValueError(f"the payload of {headers['WARC-Record-ID']} is damaged")
     if revisit:
         payload = int(dict(x.decode().split(": ", 1) for x in http[1:])["Content-Length"])
+    page = headers["WARC-Record-ID"].strip("<>").removeprefix(_ID)
     referred = headers.get("WARC-Refers-To")
     return {
-        "page_id": int(headers["WARC-Record-ID"].strip("<>").removeprefix(_ID)),
+        "page_id": None if page == _NO_ID else int(page),
         "payload_bytes": payload,
         "payload_digest": stored,
         "record_type": headers["WARC-Type"],

@@ -32,9 +32,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, and one of rows with equal id and text.
+
+    An id with several texts stays with all of them if one of them stays.
+    """
     index = exact_dedup.open_index(spark, new_run_dir(spark, "text-digests"))
-    return without(docs, exact_dedup.deduplicate(docs, index).where(~F.col("kept")))
+    found = exact_dedup.deduplicate(docs, index).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    stay = without(docs, found.where(~F.col("kept")))
+    path = new_run_dir(spark, "repeated-ids")
+    stay.groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(path)
+    repeated = spark.read.parquet(path)
+    once = stay.join(repeated, "doc_id", "left_anti")
+    again = stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).select(docs.columns)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,6 +82,17 @@ def test_archives_restore_pages(spark):
     assert gzip.decompress(content).count(b"WARC/1.1\r\n") == len(pages)
 
 
+def test_pages_without_id_are_responses(spark):
+    html = "<p>" + "x" * 200
+    path = new_run_dir(spark, "archives")
+    pages = [(None, "u", html), (7, "u", html), (8, "u", html), (None, None, None)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = [(r.page_id, r.record_type, r.refers_to) for r in warc.read_archives(spark, path).collect()]
+    assert sorted(found, key=str) == [
+        (7, "response", None), (8, "revisit", 7), (None, "response", None), (None, "response", None)
+    ]
+
+
 def test_damaged_archive_is_noticed():
     page = warc.record(1, "u", b"hello", hashlib.sha256(b"other").hexdigest(), 5, None, "d")
     with pytest.raises(ValueError, match="damaged"):

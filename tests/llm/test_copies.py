@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import corpus_pipeline
 from contact_quality.llm.exact_dedup import deduplicate, open_index
 from contact_quality.llm.near_dedup import near_duplicates
 from contact_quality.session import new_run_dir
@@ -30,6 +31,14 @@ def test_index_keeps_one_text_over_batches(spark):
     assert deduplicate(_docs(spark, []), index, 4).count() == 0
 
 
+def test_pipeline_stage_keeps_one_row_of_each_text(spark):
+    rows = [(7, "a"), (7, "a"), (8, "b"), (9, "b"), (5, "c"), (5, "b"), (1, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_equal(spark, docs, "").collect()
+    # Id 5 stays for its text c, and keeps its other text too.
+    assert sorted((r.doc_id, r.text) for r in kept) == [(2, ""), (5, "b"), (5, "c"), (7, "a"), (9, "b")]
+
+
 def _components(texts):
     sets = []
     for text in texts:

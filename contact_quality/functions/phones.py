@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Five or more equal ASCII digits in a row, one alternative per digit so the
-# leftmost run is matched whole.
-DIGIT_RUN_PATTERN = "(0{5,}|1{5,}|2{5,}|3{5,}|4{5,}|5{5,}|6{5,}|7{5,}|8{5,}|9{5,})"
+# Equal digits in a row that make a phone suspect.
+RUN_LENGTH = 5
+
+
+def digit_run_pattern(length: int = RUN_LENGTH) -> str:
+    """``length`` or more equal ASCII digits in a row.
+
+    There is one alternative per digit, so the leftmost run is matched whole.
+    """
+    return "(" + "|".join(f"{digit}{{{length},}}" for digit in range(10)) + ")"
+
+
+DIGIT_RUN_PATTERN = digit_run_pattern()
 
 # The ascending seven-digit runs that count as a sequence; a digit must follow.
 SEQUENCE_RUNS = ("0123456", "1234567", "2345678", "3456789", "4567890")
@@ -39,9 +49,9 @@ def phone_text(prefix: Column | str, line: Column | str) -> Column:
     return F.concat(F.trim(_col(prefix)), F.trim(_col(line)))
 
 
-def has_digit_run(phone: Column | str) -> Column:
-    """True when the phone holds five or more equal digits in a row."""
-    return _col(phone).rlike(DIGIT_RUN_PATTERN)
+def has_digit_run(phone: Column | str, length: int = RUN_LENGTH) -> Column:
+    """True when the phone holds ``length`` or more equal digits in a row."""
+    return _col(phone).rlike(digit_run_pattern(length))
 
 
 def digit_run(phone: Column | str) -> Column:
@@ -63,3 +73,10 @@ def has_bad_length(phone: Column | str, length: int = PHONE_LENGTH) -> Column:
     """True when a non-NULL phone does not have ``length`` characters."""
     p = _col(phone)
     return p.isNotNull() & (F.length(p) != F.lit(length))
+
+
+def is_usable(phone: Column | str) -> Column:
+    """True for ten ASCII digits without a digit run or a sequence; never NULL."""
+    p = _col(phone)
+    whole = p.rlike(rf"^[0-9]{{{PHONE_LENGTH}}}\z")
+    return F.coalesce(whole & ~has_digit_run(p) & ~has_sequence(p), F.lit(False))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contact_quality.operators.rules import (
-    EMAIL_BAD_DOMAIN_KPI,
+    EMAIL_BAD_DOMAIN,
+    KPI_CODES,
     PHONE_SHARED,
     REPORT_RULES,
     row_rules,
@@ -139,7 +140,7 @@ def email_report(universe: DataFrame, bad_domain: DataFrame) -> DataFrame:
             _zero(F.col("den_act")).alias("Denominador_Act"),
         ),
         F.struct(
-            F.lit(EMAIL_BAD_DOMAIN_KPI).alias("KPI_Name"),
+            F.lit(KPI_CODES[EMAIL_BAD_DOMAIN]).alias("KPI_Name"),
             _zero(F.col("b_vig")).alias("Numerador_Vig"),
             _zero(F.col("den_vig")).alias("Denominador_Vig"),
             _zero(F.col("b_act")).alias("Numerador_Act"),

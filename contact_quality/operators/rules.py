@@ -13,6 +13,7 @@ NULL phone group, never gather in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +28,10 @@ from contact_quality.functions import (
     has_digit_run,
     has_sequence,
     normalized_label,
+    phone_text,
     sequence_run,
 )
-from contact_quality.functions.phones import has_bad_length
+from contact_quality.functions.phones import PHONE_LENGTH, RUN_LENGTH, has_bad_length
 from contact_quality.operators.universe import is_active
 
 
@@ -47,38 +49,41 @@ def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def row_rules() -> list[RowRule]:
-    """The row rules of the KPI report, in report order."""
-    phone = F.col("phone")
-    return [
-        RowRule("phone_missing", "K.BMX.PE.00005.O.002", phone.isNull()),
-        RowRule("phone_bad_length", "K.BMX.PE.00005.O.003", _flag(has_bad_length(phone))),
-        RowRule("phone_digit_run", "K.BMX.PE.00005.O.004", _flag(has_digit_run(phone))),
-        RowRule("phone_sequence", "K.BMX.PE.00005.O.006", _flag(has_sequence(phone))),
-        RowRule(
-            "email_missing",
-            "K.BMX.PE.00006.O.002",
-            F.col("email_local").isNull() | F.col("email_domain").isNull(),
-        ),
-    ]
-
-
 PHONE_SHARED = "phone_shared"
-PHONE_SHARED_KPI = "K.BMX.PE.00005.O.007"
 EMAIL_BAD_DOMAIN = "email_bad_domain"
-EMAIL_BAD_DOMAIN_KPI = "K.BMX.PE.00006.O.003"
 EMAIL_REPEATED = "email_repeated"
-EMAIL_REPEATED_KPI = "K.BMX.PE.00006.O.004"
-
-# The six rules of the KPI report, in report order.
-REPORT_RULES = (
-    ("phone_missing", "K.BMX.PE.00005.O.002"),
-    ("phone_bad_length", "K.BMX.PE.00005.O.003"),
-    ("phone_digit_run", "K.BMX.PE.00005.O.004"),
-    ("phone_sequence", "K.BMX.PE.00005.O.006"),
-    (PHONE_SHARED, PHONE_SHARED_KPI),
-    ("email_missing", "K.BMX.PE.00006.O.002"),
-)
+
+# Every rule and its KPI code.  The first six make up the KPI report, in its order.
+KPI_CODES = {
+    "phone_missing": "K.BMX.PE.00005.O.002",
+    "phone_bad_length": "K.BMX.PE.00005.O.003",
+    "phone_digit_run": "K.BMX.PE.00005.O.004",
+    "phone_sequence": "K.BMX.PE.00005.O.006",
+    PHONE_SHARED: "K.BMX.PE.00005.O.007",
+    "email_missing": "K.BMX.PE.00006.O.002",
+    EMAIL_BAD_DOMAIN: "K.BMX.PE.00006.O.003",
+    EMAIL_REPEATED: "K.BMX.PE.00006.O.004",
+}
+ALL_RULES = tuple(KPI_CODES.items())
+REPORT_RULES = ALL_RULES[:6]
+
+
+def row_rules(phone_length: int = PHONE_LENGTH, run_length: int = RUN_LENGTH) -> list[RowRule]:
+    """The row rules of the KPI report, in report order.
+
+    ``phone_length`` is the length of a well-formed phone, ``run_length`` the
+    number of equal digits in a row that make one suspect.
+    """
+    phone = F.col("phone")
+    flags = {
+        "phone_missing": phone.isNull(),
+        "phone_bad_length": _flag(has_bad_length(phone, phone_length)),
+        "phone_digit_run": _flag(has_digit_run(phone, run_length)),
+        "phone_sequence": _flag(has_sequence(phone)),
+        "email_missing": F.col("email_local").isNull() | F.col("email_domain").isNull(),
+    }
+    return [RowRule(name, KPI_CODES[name], flag) for name, flag in flags.items()]
+
 
 # Minimum number of universe rows carrying a phone for it to count as shared.
 SHARED_MIN_ROWS = 2
@@ -297,53 +302,40 @@ def count_email_missing(universe: DataFrame) -> DataFrame:
 # --- every rule as a flag ---------------------------------------------------
 
 
-def rule_flags(universe: DataFrame, dictionary: DataFrame) -> DataFrame:
+def rule_flags(universe: DataFrame, dictionary: DataFrame, repeated: bool = True) -> DataFrame:
     """Every universe row with one never-NULL boolean per rule.
 
-    Adds ``phone_shared``, ``email_bad_domain`` and ``email_repeated`` through
-    left joins to small per-key tables (shared phones, accepted labels,
-    repeated address groups), next to the row-rule flags.
+    Adds ``phone_shared``, ``email_bad_domain`` and, with ``repeated``,
+    ``email_repeated`` through left joins to small per-key tables (shared phones,
+    accepted labels, repeated address groups), next to the row-rule flags.
     """
     shared = _with_length(
         shared_phone_counts(universe).select("phone", F.lit(True).alias("_shared"))
     )
-    repeated = email_repeated(universe).select(
-        F.col("person_id").alias("_rp"), F.col("address").alias("_ra"), F.lit(True).alias("_rep")
-    )
     accepted = accepted_labels(dictionary)
-    base = universe.withColumn(
-        "_address", concatenated_address("email_local", "email_domain")
-    ).withColumn("_label2", normalized_label(domain_label("email_domain", 2)))
     flagged = (
-        _with_length(base)
+        _with_length(universe)
+        .withColumn("_label2", normalized_label(domain_label("email_domain", 2)))
         .join(shared, ["phone", "_length"], "left")
         .join(accepted, F.col("_label2") == F.col("_accepted"), "left")
-        .join(
-            repeated,
-            (F.col("person_id") == F.col("_rp")) & F.col("_address").eqNullSafe(F.col("_ra")),
-            "left",
-        )
     )
     flags = [r.flag.alias(r.name) for r in row_rules()]
-    return flagged.select(
-        *universe.columns,
-        *flags,
+    flags += [
         F.coalesce(F.col("_shared"), F.lit(False)).alias(PHONE_SHARED),
         F.col("_accepted").isNull().alias(EMAIL_BAD_DOMAIN),
-        F.coalesce(F.col("_rep"), F.lit(False)).alias(EMAIL_REPEATED),
-    )
-
-
-ALL_RULES = (
-    ("phone_missing", "K.BMX.PE.00005.O.002"),
-    ("phone_bad_length", "K.BMX.PE.00005.O.003"),
-    ("phone_digit_run", "K.BMX.PE.00005.O.004"),
-    ("phone_sequence", "K.BMX.PE.00005.O.006"),
-    (PHONE_SHARED, PHONE_SHARED_KPI),
-    ("email_missing", "K.BMX.PE.00006.O.002"),
-    (EMAIL_BAD_DOMAIN, EMAIL_BAD_DOMAIN_KPI),
-    (EMAIL_REPEATED, EMAIL_REPEATED_KPI),
-)
+    ]
+    if repeated:
+        groups = email_repeated(universe).select(
+            F.col("person_id").alias("_rp"), F.col("address").alias("_ra"), F.lit(True).alias("_rep")
+        )
+        address = concatenated_address("email_local", "email_domain")
+        flagged = flagged.withColumn("_address", address).join(
+            groups,
+            (F.col("person_id") == F.col("_rp")) & F.col("_address").eqNullSafe(F.col("_ra")),
+            "left",
+        )
+        flags.append(F.coalesce(F.col("_rep"), F.lit(False)).alias(EMAIL_REPEATED))
+    return flagged.select(*universe.columns, *flags)
 
 
 def evidence_by_rule(flags: DataFrame) -> DataFrame:
@@ -395,3 +387,87 @@ def rule_overlap(flags: DataFrame) -> DataFrame:
         ]
     )
     return flags.agg(*aggs).select(F.inline(rows))
+
+
+# --- choosing and checking the rules ------------------------------------------
+
+
+def threshold_effects(
+    universe: DataFrame,
+    lengths: Sequence[int] = range(7, 14),
+    runs: Sequence[int] = range(3, 11),
+    shares: Sequence[int] = (2, 3, 5, 10, 100),
+) -> DataFrame:
+    """Universe rows that the phone rules would flag at other thresholds.
+
+    The universe is first counted per phone, so each pattern is tried once per
+    phone and a phone on very many rows is combined before the shuffle.
+    """
+    phones = (
+        universe.where(F.col("phone").isNotNull())
+        .groupBy("phone")
+        .agg(F.count(F.lit(1)).alias("all_rows"), F.count_if(is_active()).alias("active_rows"))
+    )
+    phone = F.col("phone")
+    tests = [
+        *[("phone_bad_length", n, has_bad_length(phone, n)) for n in lengths],
+        *[("phone_digit_run", n, has_digit_run(phone, n)) for n in runs],
+        *[(PHONE_SHARED, n, F.col("all_rows") >= n) for n in shares],
+    ]
+    totals = phones.agg(
+        *[
+            F.coalesce(F.sum(F.when(flag, F.col(rows))), F.lit(0)).alias(f"{rows}_{at}")
+            for at, (_, _, flag) in enumerate(tests)
+            for rows in ("all_rows", "active_rows")
+        ]
+    )
+    rows = [
+        F.struct(
+            F.lit(KPI_CODES[rule]).alias("KPI_Name"),
+            F.lit(threshold).alias("threshold"),
+            F.col(f"all_rows_{at}").alias("Numerador_Vig"),
+            F.col(f"active_rows_{at}").alias("Numerador_Act"),
+        )
+        for at, (rule, threshold, _) in enumerate(tests)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
+OUTCOMES = ("reached", "wrong_number", "no_answer")
+
+
+def rule_outcomes(history: DataFrame) -> DataFrame:
+    """How campaign calls ended on phones that each phone rule flags and on others.
+
+    Versions without an outcome are left out and exact repeats count once.
+    """
+    versions = (
+        history.where(F.col("contact_outcome").isNotNull())
+        .distinct()
+        .select("contact_outcome", phone_text("prefix", "line").alias("phone"))
+    )
+    rules = [rule for rule in row_rules() if rule.name.startswith("phone")]
+    cases = [
+        (rule, flagged, rule.flag if flagged else ~rule.flag)
+        for rule in rules
+        for flagged in (True, False)
+    ]
+    totals = versions.agg(
+        *[F.count_if(case).alias(f"versions_{at}") for at, (_, _, case) in enumerate(cases)],
+        *[
+            F.count_if(case & (F.col("contact_outcome") == outcome)).alias(f"{outcome}_{at}")
+            for at, (_, _, case) in enumerate(cases)
+            for outcome in OUTCOMES
+        ],
+    )
+    rows = [
+        F.struct(
+            F.lit(rule.kpi).alias("KPI_Name"),
+            F.lit(flagged).alias("flagged"),
+            *[F.col(f"{name}_{at}").alias(name) for name in ("versions", *OUTCOMES)],
+        )
+        for at, (rule, flagged, _) in enumerate(cases)
+    ]
+    return totals.select(F.inline(F.array(*rows))).withColumn(
+        "reached_share", F.try_divide(F.col("reached").cast("double"), F.col("versions"))
+    )

@@ -18,14 +18,8 @@ from contact_quality.session import new_run_dir
 from contact_quality.sinks import read_headed_csv, write_headed_csv, write_single_csv, write_stage
 from contact_quality.sinks.fs import is_complete, move_aside, path_exists
 
-# Evidence of the five phone rules: (KPI code, active failing rows' columns).
-EVIDENCE_RULES = (
-    ("K.BMX.PE.00005.O.002", "phone_missing"),
-    ("K.BMX.PE.00005.O.003", "phone_bad_length"),
-    ("K.BMX.PE.00005.O.004", "phone_digit_run"),
-    ("K.BMX.PE.00005.O.006", "phone_sequence"),
-    ("K.BMX.PE.00005.O.007", rules.PHONE_SHARED),
-)
+# The phone rules of the report, each with an evidence file of its own.
+EVIDENCE_RULES = tuple((kpi, name) for name, kpi in rules.REPORT_RULES if name.startswith("phone"))
 
 
 def _evidence_frame(universe: DataFrame, rule: str) -> DataFrame:
@@ -54,7 +48,7 @@ def read_evidence(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Evidence files read back, tagged with their KPI code."""
     frames = []
     for kpi, path in paths.items():
-        has_count = kpi == rules.PHONE_SHARED_KPI
+        has_count = kpi == rules.KPI_CODES[rules.PHONE_SHARED]
         schema = "person_id string, phone string" + (", phone_count bigint" if has_count else "")
         df = read_headed_csv(spark, path, schema)
         if not has_count:

@@ -150,7 +150,9 @@ def email_shared_across_persons(spark: SparkSession, tables_dir: str) -> DataFra
 
 def person_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per universe row with a boolean per rule."""
-    flags = rl.rule_flags(_universe(spark, tables_dir), _dictionary(spark, tables_dir))
+    flags = rl.rule_flags(
+        _universe(spark, tables_dir), _dictionary(spark, tables_dir), repeated=False
+    )
     return flags.select(
         "person_id",
         "portfolio",
@@ -176,3 +178,13 @@ def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing each pair of the eight rules, over all and active rows."""
     flags = rl.rule_flags(_universe(spark, tables_dir), _dictionary(spark, tables_dir))
     return rl.rule_overlap(flags)
+
+
+def rule_threshold_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Universe rows that the phone rules would flag at other thresholds."""
+    return rl.threshold_effects(_universe(spark, tables_dir))
+
+
+def rule_outcome_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign outcomes on phones that each phone rule flags and on others."""
+    return rl.rule_outcomes(inputs.phone_history(spark, tables_dir))

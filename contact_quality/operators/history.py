@@ -95,6 +95,61 @@ def current_phone_as_of(history: DataFrame, cutoff_day: str) -> DataFrame:
     return current_phone_from_versions(versions)
 
 
+def deciding_versions(versions: DataFrame, period: str = "day") -> DataFrame:
+    """(person_id, period, phone): the phones in force at the end of each period.
+
+    They are those of the period's latest day with its highest sequence.  Where
+    that day has no sequence at all, the phone is NULL.
+    """
+    latest = Window.partitionBy("person_id", period).orderBy(
+        F.col("day").desc(), F.col("seq").desc_nulls_last()
+    )
+    return (
+        versions.withColumn("_rank", F.rank().over(latest))
+        .where(F.col("_rank") == 1)
+        .select(
+            "person_id",
+            period,
+            F.when(F.col("seq").isNotNull(), F.col("phone")).alias("phone"),
+            F.col("seq").isNotNull().alias("has_phone"),
+        )
+        .distinct()
+    )
+
+
+def with_next(rows: DataFrame, period: str) -> DataFrame:
+    """Adds each period's number and the following period of the same person.
+
+    Only distinct periods are put in order, so a person of very many rows takes
+    no more than one row per calendar day there.
+    """
+    order = Window.partitionBy("_person").orderBy("_period")
+    periods = (
+        rows.select(F.col("person_id").alias("_person"), F.col(period).alias("_period"))
+        .distinct()
+        .withColumn("number", F.row_number().over(order))
+        .withColumn("next", F.lead("_period").over(order))
+    )
+    same = F.col("person_id").eqNullSafe(F.col("_person")) & (F.col(period) == F.col("_period"))
+    return rows.join(periods, same).drop("_person", "_period")
+
+
+def phone_periods(history: DataFrame) -> DataFrame:
+    """Unbroken periods in which a person had a phone, from day to day.
+
+    ``valid_to`` is the first change day without the phone, NULL while it is current.
+    """
+    versions = phone_normalize(history).where(F.col("day").isNotNull())
+    rows = with_next(deciding_versions(versions), "day").where("has_phone")
+    order = Window.partitionBy("person_id", "phone").orderBy("number")
+    return (
+        rows.withColumn("_run", F.col("number") - F.row_number().over(order))
+        .groupBy("person_id", "phone", "_run")
+        .agg(F.min("day").alias("valid_from"), F.max_by("next", "number").alias("valid_to"))
+        .drop("_run")
+    )
+
+
 def phone_history_lookup(history: DataFrame, person_id: str) -> DataFrame:
     """Every version of one person, as stored; the filter reaches the scan."""
     return history.where(F.col("person_id") == F.lit(person_id))

@@ -57,3 +57,8 @@ def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phone_change_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons with three or more distinct phones changed in one year."""
     return hist.phone_change_churn(inputs.phone_history(spark, tables_dir))
+
+
+def current_phone_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phone history as dated periods, to join the phone of any past day."""
+    return hist.phone_periods(inputs.phone_history(spark, tables_dir))

@@ -32,6 +32,13 @@ def kpi_report_as_of(
     return report.kpi_report(inputs.universe_with_phone(spark, tables_dir, cutoff_day))
 
 
+def report_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI report as of the end of every month of the phone history."""
+    return report.report_by_month(
+        inputs.current_universe(spark, tables_dir), inputs.phone_history(spark, tables_dir)
+    )
+
+
 def report_by_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI report per portfolio, sharing judged over the whole universe."""
     return report.report_by_portfolio(_universe(spark, tables_dir))

@@ -58,15 +58,17 @@ def conform_sme(feed: DataFrame) -> DataFrame:
     return conform_named(feed, SME)
 
 
-def retail_fields(records: DataFrame, record_column: str = "record") -> DataFrame:
-    """Split raw retail lines into positional text fields ``_c0`` .. ``_c12``.
+def retail_fields(
+    records: DataFrame, record_column: str = "record", width: int = RETAIL_WIDTH
+) -> DataFrame:
+    """Split raw retail lines into positional text fields, ``_c0`` to ``_c12`` by default.
 
     Parsing uses Spark's CSV parser on each line (``from_csv``), so a
     double-quoted field may hold '|', short lines get NULL in the missing
     fields, extra fields are ignored and empty fields are NULL -- exactly as
     when the lines are read from a file with :func:`scan_pipe_headerless`.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(RETAIL_WIDTH))
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     parsed = F.from_csv(
         F.col(record_column),
         schema,
@@ -75,6 +77,14 @@ def retail_fields(records: DataFrame, record_column: str = "record") -> DataFram
     return records.select(parsed.alias("f")).select("f.*")
 
 
+def widest_record(records: DataFrame, record_column: str = "record") -> int:
+    """The number of fields of the longest retail line, also of lines with more than usual."""
+    field = r'("[^"]*(?:""[^"]*)*"|[^|]*)[|]'
+    line = F.concat(F.col(record_column), F.lit("|"))
+    longest = records.agg(F.max(F.size(F.regexp_extract_all(line, F.lit(field), 1)))).first()[0]
+    return max(longest or 0, 1)
+
+
 def conform_retail(fields: DataFrame) -> DataFrame:
     """Positional retail fields as members of portfolio PARTICULARES."""
     return fields.select(

@@ -169,12 +169,11 @@ STATE_COLUMNS = ("person_id", "day", "seq", "phone", "has_phone")
 STATE_SCHEMA = "person_id string, day string, seq int, phone string, has_phone boolean"
 
 
-def _state_from_candidates(candidates: DataFrame) -> DataFrame:
+def latest_state(candidates: DataFrame) -> DataFrame:
     """Keep each person's rows at the greatest (day, seq), as state rows.
 
-    A merge sees the small state (the deciding rows of each person) plus one
-    batch of versions, so a rank window is used: Spark trims each person to
-    its top-ranked rows inside every map task before the one shuffle, and the
+    The rows may come from several states.  Spark trims each person to the
+    top-ranked rows inside every map task before the one shuffle, and the
     distinct that follows reuses that partitioning.  Rows at a key with a
     NULL seq collapse into the person's marker row.
     """
@@ -214,7 +213,7 @@ def merge_current_phone_state(state: DataFrame | None, batch: DataFrame) -> Data
     """
     fresh = state_candidates(batch)
     candidates = fresh if state is None else state.select(*STATE_COLUMNS).unionByName(fresh)
-    return _state_from_candidates(candidates)
+    return latest_state(candidates)
 
 
 def current_phone_from_state(state: DataFrame) -> DataFrame:

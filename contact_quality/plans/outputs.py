@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contact_quality.operators import conform, corrections, report, rules
 from contact_quality.operators import history as hist
-from contact_quality.operators import report, rules
 from contact_quality.operators.universe import is_active
 from contact_quality.plans import inputs
 from contact_quality.session import new_run_dir
 from contact_quality.sinks import read_headed_csv, write_headed_csv, write_single_csv, write_stage
+from contact_quality.sources import read_table
 from contact_quality.sinks.fs import is_complete, move_aside, path_exists
 
 # The phone rules of the report, each with an evidence file of its own.
@@ -135,9 +136,31 @@ def rule_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return rule_report_from_stage(spark, stage, target)
 
 
-# --- batch merge of the current-phone table ---------------------------------
+def contact_repair_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Propose another phone for every customer without a usable one.
+
+    Writes ``proposals``, and the customers left without one as ``unresolved``;
+    returns both, read back.
+    """
+    target = out_dir or new_run_dir(spark, "contact-repair")
+    write_stage(
+        corrections.persons_without_phone(inputs.universe_with_phone(spark, tables_dir)),
+        f"{target}/persons",
+    )
+    retail = conform.retail_fields(read_table(spark, tables_dir, "retail_feed"))
+    write_stage(
+        corrections.propose_phones(
+            spark.read.parquet(f"{target}/persons"), inputs.phone_history(spark, tables_dir), retail
+        ),
+        f"{target}/checked",
+    )
+    checked = spark.read.parquet(f"{target}/checked")
+    write_stage(checked.where("proposed_phone IS NOT NULL"), f"{target}/proposals")
+    write_stage(checked.where("proposed_phone IS NULL"), f"{target}/unresolved")
+    return spark.read.parquet(f"{target}/proposals", f"{target}/unresolved")
 
 
+# --- batch merge of the current-phone table ---------------------------------
 
 
 def _next_month(month: str) -> str:
@@ -148,13 +171,12 @@ def _next_month(month: str) -> str:
 def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> DataFrame:
     """Maintain the current-phone table by merging monthly arrival batches.
 
-    Batches are the calendar months of ``loaded_at``, merged in order.  After
-    each merge the new state is written to ``<table_dir>/state-<month>`` and
-    read back, which cuts the lineage; a state folder is complete once Spark
-    has committed it, and one left half-written by a stop is moved aside.  A
-    rerun resumes after the last complete month, so a stop loses nothing and
-    no batch is merged twice (merging one again would change nothing
-    anyway).  Returns the current-phone table.
+    Batches are the calendar months of ``loaded_at``, merged in order.  Each adds
+    ``<table_dir>/state-<month>`` with the latest versions among its own rows;
+    the table is made of the latest versions in all of them.  A folder is complete
+    once Spark has committed it, and one left half-written by a stop is moved
+    aside.  A rerun resumes after the last complete month, so a stop loses
+    nothing.  Returns the current-phone table.
 
     A batch is a range filter on ``loaded_at``; it reaches the Parquet scan,
     and as the history is stored in arrival order, row-group statistics let
@@ -169,22 +191,20 @@ def merge_by_month(spark: SparkSession, history: DataFrame, table_dir: str) -> D
         .orderBy("m")
         .collect()
     ]
-    state = None
-    for month in months:
-        path = f"{base}/state-{month}"
+    paths = [f"{base}/state-{month}" for month in months]
+    for month, path in zip(months, paths, strict=True):
         if is_complete(spark, path):
-            state = spark.read.schema(hist.STATE_SCHEMA).parquet(path)
             continue
         if path_exists(spark, path):
             move_aside(spark, path, "partial")
         lo = F.lit(f"{month}-01 00:00:00").cast(history.schema["loaded_at"].dataType)
         hi = F.lit(f"{_next_month(month)}-01 00:00:00").cast(history.schema["loaded_at"].dataType)
         batch = history.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-        write_stage(hist.merge_current_phone_state(state, batch), path)
-        state = spark.read.schema(hist.STATE_SCHEMA).parquet(path)
-    if state is None:
+        write_stage(hist.merge_current_phone_state(None, batch), path)
+    if not paths:
         return spark.createDataFrame([], "person_id string, phone string")
-    return hist.current_phone_from_state(state)
+    merged = hist.latest_state(spark.read.schema(hist.STATE_SCHEMA).parquet(*paths))
+    return hist.current_phone_from_state(merged)
 
 
 def phone_current_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

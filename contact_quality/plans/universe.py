@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contact_quality.operators import conform, profile, report
+from contact_quality.operators import conform, corrections, profile, report
 from contact_quality.operators import universe as uv
 from contact_quality.plans import inputs
 from contact_quality.session import new_run_dir
@@ -126,3 +128,34 @@ def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def person_email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons whose master rows carry two or more different e-mail addresses."""
     return profile.person_email_conflicts(inputs.persons(spark, tables_dir))
+
+
+PROFILED_TABLES = (
+    "corporate_feed",
+    "sme_feed",
+    "global_feed",
+    "person_master",
+    "phone_history",
+    "email_domains",
+    "seller_ledger",
+)
+
+
+def input_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How filled and varied every column of every input is, to spot shifted ones.
+
+    The headerless retail lines are profiled by field, up to the longest line.
+    """
+    records = read_table(spark, tables_dir, "retail_feed")
+    width = conform.widest_record(records)
+    fields = conform.retail_fields(records, width=width)
+    fields = fields.toDF(*[f"field_{at}" for at in range(width)])
+    profiles = [profile.column_profile(fields, "retail_feed")]
+    for name in PROFILED_TABLES:
+        profiles.append(profile.column_profile(read_table(spark, tables_dir, name), name))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def email_domain_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The intended domain for e-mail domains that look like typing errors."""
+    return corrections.domain_corrections(inputs.persons(spark, tables_dir))

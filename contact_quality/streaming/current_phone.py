@@ -1,8 +1,8 @@
 """Current phones kept up to date while phone versions stream in.
 
-Each micro-batch is merged into the current-phone state with the same merge
-as the monthly batch job, so late versions on an older day change nothing
-and versions on the latest day may add a tie.
+Each micro-batch adds the latest versions among its own rows to the state, and
+the state's latest versions are the current phones.  So late versions on an older
+day change nothing and versions on the latest day may add a tie.
 """
 
 from __future__ import annotations
@@ -11,19 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contact_quality.operators import history as hist
-from contact_quality.streaming.tables import commit_version, latest_version
+from contact_quality.streaming.tables import commit_changes, read_state
 
 
 def _merge_into(state_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-
-        def build() -> DataFrame:
-            base = latest_version(spark, state_dir, before=batch_id)
-            state = spark.read.schema(hist.STATE_SCHEMA).parquet(base) if base else None
-            return hist.merge_current_phone_state(state, batch)
-
-        commit_version(spark, state_dir, batch_id, build)
+        own = hist.merge_current_phone_state(None, batch)
+        commit_changes(
+            batch.sparkSession, state_dir, batch_id, own, hist.STATE_SCHEMA, hist.latest_state
+        )
 
     return merge
 
@@ -54,7 +50,5 @@ def run_current_phone_stream(
         .start()
     )
     query.awaitTermination()
-    path = latest_version(spark, state_dir)
-    if path is None:
-        return spark.createDataFrame([], "person_id string, phone string")
-    return hist.current_phone_from_state(spark.read.parquet(path))
+    state = read_state(spark, state_dir, hist.STATE_SCHEMA, hist.latest_state)
+    return hist.current_phone_from_state(state)

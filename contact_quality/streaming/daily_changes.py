@@ -1,7 +1,7 @@
 """Phone changes per change day, kept current as versions stream in.
 
 The state is one row per (day, person) with its number of versions; each
-micro-batch adds its own counts with one aggregation over state and batch.
+micro-batch adds its own counts, which are summed up when the state is read.
 Late versions simply add to the day they belong to -- nothing is dropped
 for lateness, because the counts are exact per day.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contact_quality.functions import change_day
-from contact_quality.streaming.tables import commit_version, latest_version
+from contact_quality.streaming.tables import commit_changes, read_state
 
 PAIR_SCHEMA = "day string, person_id string, versions bigint"
 
@@ -27,24 +27,14 @@ def _pair_counts(batch: DataFrame) -> DataFrame:
     )
 
 
+def _sum_counts(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("day", "person_id").agg(F.sum("versions").alias("versions"))
+
+
 def _add_into(state_dir: str):
     def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-
-        def build() -> DataFrame:
-            base = latest_version(spark, state_dir, before=batch_id)
-            counts = _pair_counts(batch)
-            if base is None:
-                return counts
-            return (
-                spark.read.schema(PAIR_SCHEMA)
-                .parquet(base)
-                .unionByName(counts)
-                .groupBy("day", "person_id")
-                .agg(F.sum("versions").alias("versions"))
-            )
-
-        commit_version(spark, state_dir, batch_id, build)
+        own = _pair_counts(batch)
+        commit_changes(batch.sparkSession, state_dir, batch_id, own, PAIR_SCHEMA, _sum_counts)
 
     return add
 
@@ -78,7 +68,4 @@ def run_daily_changes_stream(
         .start()
     )
     query.awaitTermination()
-    path = latest_version(spark, state_dir)
-    if path is None:
-        return spark.createDataFrame([], "day string, versions bigint, persons bigint")
-    return daily_totals(spark.read.parquet(path))
+    return daily_totals(read_state(spark, state_dir, PAIR_SCHEMA, _sum_counts))

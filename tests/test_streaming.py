@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from contact_quality.functions import change_day
 from contact_quality.operators import history
+from contact_quality.streaming import tables
+from contact_quality.streaming.arrival_quality import arrival_quality, run_arrival_quality_stream
 from contact_quality.streaming.current_phone import run_current_phone_stream
 from contact_quality.streaming.daily_changes import run_daily_changes_stream
 from contact_quality.streaming.member_counts import run_member_counts_stream
@@ -60,6 +62,24 @@ def test_current_phone_stream_with_restart(spark, small_tables, scratch):
     assert rerun == expected
 
 
+def test_arrival_quality_counts_copies_once(spark, small_tables, scratch, monkeypatch):
+    # States are written whole after every second batch here.
+    monkeypatch.setattr(tables, "WHOLE_EVERY", 2)
+    h = spark.read.parquet(f"{small_tables}/phone_history.parquet")
+    for part in range(5):  # every version arrives twice, in different batches
+        h.where(F.pmod(F.xxhash64("person_id"), F.lit(4)).isin(part, part - 1)).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{scratch}/landing")
+    parts = sorted(p for p in os.listdir(f"{scratch}/landing") if p.startswith("part-"))
+    _move_half(f"{scratch}/landing", parts, f"{scratch}/hold")
+    args = (f"{scratch}/landing", HISTORY_SCHEMA, f"{scratch}/state", f"{scratch}/ck", 1)
+    run_arrival_quality_stream(spark, *args).collect()
+    _move_back(f"{scratch}/landing", f"{scratch}/hold")
+    got = run_arrival_quality_stream(spark, *args)
+    assert Counter(got.collect()) == Counter(arrival_quality(h.distinct()).collect())
+    assert got.agg(F.sum("versions")).first()[0] == h.distinct().count()
+
+
 def test_daily_changes_stream(spark, small_tables, scratch):
     parts = _arrivals(spark, small_tables, f"{scratch}/landing", 5)
     _move_half(f"{scratch}/landing", parts, f"{scratch}/hold")

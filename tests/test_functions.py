@@ -16,6 +16,7 @@ from contact_quality.functions import (
     sequence_run,
 )
 from contact_quality.functions.phones import has_bad_length
+from contact_quality.operators.rules import row_rules
 
 
 def _one(spark, rows, schema, expr):
@@ -102,3 +103,10 @@ def test_addresses(spark):
     assert _one(spark, rows, schema, concatenated_address("l", "d")) == [
         "Ana  Example.COM", "anaexample.com", "x.com", None, None,
     ]
+
+
+def test_rules_take_other_thresholds(spark):
+    phones = spark.createDataFrame([("55511234",), ("5512345678",), (None,)], "phone string")
+    rules = {rule.name: rule.flag for rule in row_rules(phone_length=8, run_length=3)}
+    rows = phones.select(rules["phone_bad_length"].alias("a"), rules["phone_digit_run"].alias("b"))
+    assert [tuple(r) for r in rows.collect()] == [(False, True), (True, False), (False, False)]

@@ -10,6 +10,8 @@
    that consistency are chance and are dropped.
 
 A document is contaminated by an item when enough of the item's windows match.
+Names are told by their capital letter, so texts in capitals or in small letters
+alone have none.  For those, each item also has templates that keep its names.
 
 Defined results: null and empty texts match nothing, nor does an item of fewer
 words than a window; repeated items each get their matches.
@@ -21,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contact_quality.llm.text_bytes import (
@@ -68,6 +70,30 @@ def _unit_hashes() -> np.ndarray:
 _UNITS = _unit_hashes()
 
 
+def fold_accents(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the capitals from À to Þ made small."""
+    after = np.flatnonzero(data[:-1] == 0xC3) + 1
+    after = after[(data[after] >= 0x80) & (data[after] <= 0x9E) & (data[after] != 0x97)]
+    folded = data.copy()
+    folded[after] += 0x20
+    return folded
+
+
+def title_case(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether the words at ``starts`` are a capital letter followed by a small one."""
+    padded = np.append(data, np.zeros(3, np.uint8))
+    accented = padded[starts] == 0xC3
+    second = padded[starts + 1]
+    capital = ((padded[starts] >= 65) & (padded[starts] <= 90)) | (
+        accented & (second >= 0x80) & (second <= 0x9E)
+    )
+    after = starts + 1 + accented
+    small = ((padded[after] >= 97) & (padded[after] <= 122)) | (
+        (padded[after] == 0xC3) & (padded[after + 1] >= 0x9F)
+    )
+    return capital & small
+
+
 def template_words(
     data: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,22 +108,18 @@ def template_words(
     rows = offsets[:-1][offsets[:-1] < len(data)]
     begins[rows] = kind[rows] != _BREAK
     starts = np.flatnonzero(begins)
-    values = word_hashes(data, starts, _WEIGHTS)
+    values = word_hashes(fold_accents(data), starts, _WEIGHTS)
     if not len(starts):
         return values, values, starts
     stops = np.concatenate([[0], np.cumsum(_STOPS[data])])[starts]
     owner = np.searchsorted(offsets, starts, "right")
     opens = np.ones(len(starts), bool)  # the first word of a sentence
     opens[1:] = (stops[1:] != stops[:-1]) | (owner[1:] != owner[:-1])
-    second = data[np.minimum(starts + 1, len(data) - 1)]
-    capital = ((data[starts] >= 65) & (data[starts] <= 90)) | (
-        (data[starts] == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    )
     number = kind[starts] == _DIGIT
     unit = np.isin(values, _UNITS)
     unit[1:] &= number[:-1] & ~opens[1:]
     unit[0] = False
-    codes = np.where(capital & ~opens, _NAME, values)
+    codes = np.where(title_case(data, starts) & ~opens, _NAME, values)
     codes = np.where(number, _NUMBER, np.where(unit, _UNIT, codes))
     again = np.zeros(len(codes), bool)
     again[1:] = (codes[1:] == codes[:-1]) & (codes[1:] <= _NAME) & (owner[1:] == owner[:-1])
@@ -158,50 +180,58 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS) -> DataFra
     replaced (``reworded``).
     """
     shared_dir(docs.sparkSession)
-    texts = items.select(F.col("item_id").cast("long").alias("id"), "text")
-    asked = template_windows(texts, words).checkpoint()
-    sizes = asked.groupBy(F.col("id").alias("item_id")).agg(
-        F.countDistinct("place").alias("item_windows")
-    )
+
+    def item_templates(text: Column, named: bool) -> DataFrame:
+        texts = items.select(F.col("item_id").cast("long").alias("id"), text.alias("text"))
+        return template_windows(texts, words).select(
+            F.col("id").alias("item_id"), F.lit(named).alias("named"), "place", "template", "slots"
+        )
+
+    asked = item_templates(F.col("text"), True)
+    asked = asked.unionByName(item_templates(F.lower("text"), False)).checkpoint()
+    sizes = asked.groupBy("item_id", "named").agg(F.countDistinct("place").alias("item_windows"))
     found = template_windows(
         docs.select(F.col("doc_id").cast("long").alias("id"), "text"), words, asked
     )
     matches = (
         found.select(F.col("id").alias("doc_id"), "template", F.col("slots").alias("doc_slots"))
-        .join(
-            asked.select(F.col("id").alias("item_id"), "place", "template", "slots"), "template"
+        .join(asked, "template")
+        .select(
+            "doc_id", "item_id", "named", "place", F.arrays_zip("slots", "doc_slots").alias("values")
         )
-        .select("doc_id", "item_id", "place", F.arrays_zip("slots", "doc_slots").alias("values"))
         .checkpoint()
     )
+    pair = ["doc_id", "item_id", "named"]
     values = (
-        matches.select("doc_id", "item_id", F.explode("values").alias("pair"))
-        .groupBy("doc_id", "item_id", "pair.slots")
+        matches.select(*pair, F.explode("values").alias("pair"))
+        .groupBy(*pair, "pair.slots")
         .agg(
             F.countDistinct("pair.doc_slots").alias("others"),
             F.max((F.col("pair.slots") != F.col("pair.doc_slots")).cast("int")).alias("changed"),
         )
-        .groupBy("doc_id", "item_id")
+        .groupBy(*pair)
         .agg(
             F.avg((F.col("others") == 1).cast("int")).alias("consistent"),
             F.max("changed").alias("changed"),
         )
     )
     enough = F.least(F.ceil(SHARE * F.col("item_windows")), F.lit(ENOUGH))
+    best = F.struct(
+        (F.col("matched_windows") / F.col("item_windows")).alias("share"),
+        "matched_windows",
+        "item_windows",
+        (F.coalesce("changed", F.lit(0)) == 1).alias("reworded"),
+    )
     return (
-        matches.groupBy("doc_id", "item_id")
+        matches.groupBy(*pair)
         .agg(F.countDistinct("place").alias("matched_windows"))
-        .join(sizes, "item_id")
+        .join(sizes, ["item_id", "named"])
         .where(F.col("matched_windows") >= enough)
-        .join(values, ["doc_id", "item_id"], "left")
+        .join(values, pair, "left")
         .where(F.coalesce("consistent", F.lit(1.0)) >= CONSISTENT)
-        .select(
-            "doc_id",
-            "item_id",
-            "matched_windows",
-            "item_windows",
-            (F.coalesce("changed", F.lit(0)) == 1).alias("reworded"),
-        )
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(best).alias("best"))
+        .select("doc_id", "item_id", "best.matched_windows", "best.item_windows", "best.reworded")
     )
 
 

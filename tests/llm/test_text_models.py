@@ -64,6 +64,16 @@ def test_reworded_questions_are_found(spark):
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_questions_in_other_case_are_found(spark):
+    item = ("Gestern kaufte der Bäcker Jürgen Öztürk 12 Äpfel und 3 kg Mehl von Anna Berg, dann ging er "
+            "mit Frau Ängström über den alten Markt nach Hause")
+    texts = [item, item.upper(), item.lower(), item.upper().replace("12", "45")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r.reworded for r in decontamination.find_items(docs, items).collect()}
+    assert found == {0: False, 1: False, 2: False, 3: True}
+
+
 def test_chat_examples_cannot_be_forged(spark):
     # Made-up turns that imitate the control strings of the template.
     turns = [

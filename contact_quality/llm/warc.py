@@ -33,6 +33,8 @@ from contact_quality.session import new_run_dir
 #: Payloads of fewer bytes are never replaced by a revisit.
 LEAST_REVISITED = 100
 #: Compressed bytes that are inflated at a time, and at most given out at a time.
+#: Readers get an archive whole, so it must not grow with the crawl.
+RECORDS_PER_FILE = 20_000
 PIECE, INFLATED = 1 << 16, 1 << 20
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -120,6 +122,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .mapInArrow(write, "member binary")
         .select(F.col("member").cast("string"))
         .write.option("lineSep", "\0")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .text(path)
     )
 

@@ -12,9 +12,9 @@ data) and labels are propagated to a fixed point:
 3. every person jumps to its label's label (pointer jumping), which cuts the
    number of rounds on long chains.
 
-Joins to labels of keys and sizes of clusters also compare a hash of the key.
-The second key makes Spark shuffle both sides, and only then can it split the
-rows of a key that very many persons share.
+Joins to labels of keys, labels of labels and sizes of clusters also compare a
+hash of the key.  The second key makes Spark shuffle both sides, and only then can
+it split the rows of a key that very many persons share.
 
 Labels start as the person ids, so at the fixed point each person carries
 the smallest person id of its cluster.  Each round's labels are checkpointed
@@ -67,9 +67,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             F.col("label").alias("old"),
             F.least("label", F.coalesce("offer", "label")).alias("label"),
         )
-        parent = hooked.select(F.col("person_id").alias("label"), F.col("label").alias("up"))
+        hooked = hooked.withColumn("hash", F.xxhash64("label"))
+        parent = hooked.select(
+            F.col("person_id").alias("label"),
+            F.xxhash64("person_id").alias("hash"),
+            F.col("label").alias("up"),
+        )
         jumped = (
-            hooked.join(parent, "label", "left")
+            hooked.join(parent, ["label", "hash"], "left")
             .select("person_id", "old", F.least("label", F.coalesce("up", "label")).alias("label"))
             .checkpoint()
         )

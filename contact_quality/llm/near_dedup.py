@@ -420,9 +420,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     members = links.select(F.col("set_id").alias("person_id"), F.col("link").alias("key"))
     labels = connected_components(members.select("person_id").distinct(), members)
     joined = names.join(labels.withColumnRenamed("person_id", "set_id"), "set_id")
+    # The hash as a second key lets Spark split the rows of a very large component.
+    joined = joined.withColumn("hash", F.xxhash64("label"))
     first = joined.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    first = first.withColumn("hash", F.xxhash64("label"))
     components = names.join(
-        joined.join(first, "label").select("set_id", "component_id"), "set_id", "left"
+        joined.join(first, ["label", "hash"]).select("set_id", "component_id"), "set_id", "left"
     ).select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
     components = saved(components, "components")
     return described.join(components, "set_id", "left").select(

@@ -218,16 +218,28 @@ def _members(tile, rows, name, size, many: bool) -> pa.RecordBatch:
 
 
 def family_tiles(shared: DataFrame, percent: int) -> DataFrame:
-    """(tile, set_id) of large families: blocks by size, and a tile per pair of blocks."""
+    """(tile, set_id) of large families: blocks by size, and a tile per pair of blocks.
+
+    Only the counts of each size are put in order.  A hash spreads the sets of one
+    size over the places that these have in the order, so no family is sorted whole.
+    """
     members = shared.select(F.col("set_id").alias("person_id"), F.col("tile").alias("key"))
     sizes = shared.select("set_id", "n_shingles").distinct()
     families = connected_components(members.select("person_id").distinct(), members)
-    by_size = Window.partitionBy("label").orderBy("n_shingles", "set_id")
-    placed = sizes.join(families.withColumnRenamed("person_id", "set_id"), "set_id").select(
+    members = sizes.join(families.withColumnRenamed("person_id", "set_id"), "set_id")
+    smaller = (
+        Window.partitionBy("label")
+        .orderBy("n_shingles")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    counts = members.groupBy("label", "n_shingles").agg(F.count(F.lit(1)).alias("sets"))
+    counts = counts.withColumn("before", F.coalesce(F.sum("sets").over(smaller), F.lit(0)))
+    share = F.pmod(F.xxhash64("set_id"), F.lit(1 << 30)) / (1 << 30)
+    placed = members.join(counts, ["label", "n_shingles"]).select(
         "label",
         "set_id",
         "n_shingles",
-        F.floor((F.row_number().over(by_size) - 1) / BLOCK).alias("block"),
+        F.floor((F.col("before") + F.floor(share * F.col("sets"))) / BLOCK).alias("block"),
     )
     blocks = placed.groupBy("label", "block").agg(
         F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")

@@ -48,8 +48,11 @@ def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each component of near-duplicates."""
-    found = near_dedup.near_duplicates(docs)
+    """Keep the first document of each component of near-duplicates.
+
+    Texts link from four fifths of their 5-word shingles on.
+    """
+    found = near_dedup.near_duplicates(docs, words=5, percent=80)
     return without(docs, found.where(F.col("doc_id") != F.col("component_id")))
 
 

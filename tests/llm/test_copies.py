@@ -39,6 +39,14 @@ def test_pipeline_stage_keeps_one_row_of_each_text(spark):
     assert sorted((r.doc_id, r.text) for r in kept) == [(2, ""), (5, "b"), (5, "c"), (7, "a"), (9, "b")]
 
 
+def test_pipeline_stage_keeps_one_of_similar_texts(spark):
+    words = [f"w{i}" for i in range(150)]
+    # The first two share 96 of 116 shingles of 5 words, but 97 of 117 of 4 words.
+    texts = [" ".join(words[:100]), " ".join(words[:120]), " ".join(words[25:150])]
+    kept = corpus_pipeline.one_of_similar(spark, _docs(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2]
+
+
 def _components(texts):
     sets = []
     for text in texts:

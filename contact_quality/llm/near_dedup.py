@@ -47,6 +47,8 @@ CELLS, PARTS = 1 << 20, 16
 FEW = 16
 #: Sets in a block of a larger family.
 BLOCK = 512
+#: Stands for a null doc_id in joins; it comes last, as null does in a minimum.
+NO_ID = (1 << 63) - 1
 
 _U = np.uint64
 
@@ -259,33 +261,46 @@ def family_tiles(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def shingle_bitmaps(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """set_id, the sorted shingles and their hashed bitmap of the wanted doc_ids.
+    """set_id, doc_id, the sorted shingles and their hashed bitmap of the wanted doc_ids.
 
-    A fixed-size table of hashed ids picks the texts, so they aren't shuffled; a
-    few other documents may slip through.
+    A fixed-size table of hashed ids picks the texts, so they aren't shuffled.
+    Other documents slip through, the more the fuller the table is; a join by
+    set_id and doc_id leaves them out.
     """
-    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(CELLS)).cast("int").alias("cell")
+    name = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+    cell = F.pmod(F.xxhash64(name), F.lit(CELLS)).cast("int").alias("cell")
     table = np.zeros(CELLS, bool)
     table[wanted.select(cell).distinct().toArrow().column(0).to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(shared.value).astype(bool)
+        smallest = {}  # of each set the least doc_id so far: a later, larger one isn't wanted
         for batch in batches:
-            texts = batch.column(1).filter(pa.array(table[batch.column(0).to_numpy()]))
-            for at in range(0, len(texts), 500):
-                sets = [x for x in shingle_sets(texts.slice(at, 500), words) if len(x)]
+            picked = batch.filter(pa.array(table[batch.column(0).to_numpy()]))
+            for at in range(0, picked.num_rows, 500):
+                part = picked.slice(at, 500)
+                names, ids, sets = [], [], []
+                found = shingle_sets(part.column(2), words)
+                for doc, shingles in zip(part.column(1).to_pylist(), found, strict=True):
+                    key = set_id(shingles) if len(shingles) else None
+                    if key is not None and (key not in smallest or doc < smallest[key]):
+                        smallest[key] = doc
+                        names.append(doc)
+                        ids.append(key)
+                        sets.append(shingles)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "set_id": pa.array([set_id(x) for x in sets], pa.int64()),
+                        "set_id": pa.array(ids, pa.int64()),
+                        "doc_id": pa.array(names, pa.int64()),
                         "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                         "shingles": pa.array([x.tobytes() for x in sets], pa.binary()),
                         "bitmap": pa.array([bitmap(x).tobytes() for x in sets], pa.binary()),
                     }
                 )
 
-    return docs.select(cell, "text").mapInArrow(
-        build, "set_id long, n_shingles long, shingles binary, bitmap binary"
+    return docs.select(cell, name, "text").mapInArrow(
+        build, "set_id long, doc_id long, n_shingles long, shingles binary, bitmap binary"
     )
 
 
@@ -334,19 +349,22 @@ def linked(sets: list[np.ndarray], bitmaps: list[np.ndarray], percent: int) -> n
 def by_tile(rows: DataFrame, settle, schema: str) -> DataFrame:
     """Apply ``settle(tile, rows)`` to the rows of each tile; it returns pairs.
 
-    Tiles come one after the other, so only one tile's rows are held at a time.
+    Tiles come one after the other, so only one tile's rows are held at a time,
+    and of rows with the same set (a repeated doc_id) only one.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, rows = None, []
+        tile, rows, held = None, [], set()
         for batch in _with_end(batches):
             names = [None] if batch is None else batch.column(0).to_pylist()
+            sets = [None] if batch is None else batch.column(1).to_pylist()
             out = []
             for at, name in enumerate(names):
                 if name != tile:
                     out += settle(tile, rows) if len(rows) > 1 else []
-                    tile, rows = name, []
-                if batch is not None:
+                    tile, rows, held = name, [], set()
+                if batch is not None and sets[at] not in held:
+                    held.add(sets[at])
                     rows.append([column[at] for column in batch.columns[1:]])
             first, second = zip(*out, strict=True) if out else ((), ())
             yield pa.RecordBatch.from_arrays(
@@ -372,7 +390,8 @@ def possible_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFr
             return []
         return [(tile, row[0].as_py()) for row in rows]
 
-    rows = pairs.join(bitmaps, "set_id").select("tile", "set_id", "n_shingles", "bitmap")
+    rows = pairs.join(bitmaps, ["set_id", "doc_id"])
+    rows = rows.select("tile", "set_id", "n_shingles", "bitmap")
     return by_tile(rows, settle, "tile long set_id long")
 
 
@@ -388,7 +407,8 @@ def tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         joined = np.bincount(root, minlength=len(root))[root] > 1
         return list(zip(names[joined].tolist(), link[joined].tolist(), strict=True))
 
-    rows = tiles.join(sets, "set_id").select("tile", "set_id", "shingles", "bitmap")
+    rows = tiles.join(sets, ["set_id", "doc_id"])
+    rows = rows.select("tile", "set_id", "shingles", "bitmap")
     return by_tile(rows, settle, "set_id long link long")
 
 
@@ -413,20 +433,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
     shared = saved(shared_ends(sets, percent), "shared")
 
-    def bitmaps(members: DataFrame) -> DataFrame:
-        wanted = sets.select("set_id", F.col("first_id").alias("doc_id")).join(
-            members.select("set_id").distinct(), "set_id"
-        )
-        return shingle_bitmaps(docs, wanted, words)
+    def owned(members: DataFrame) -> DataFrame:
+        """With the one document whose text stands for the set."""
+        owner = F.coalesce("first_id", F.lit(NO_ID)).alias("doc_id")
+        return members.join(sets.select("set_id", owner), "set_id")
 
     # Whole sets are gathered only for pairs that their bitmaps leave open.
-    pairs = shared.where(~F.col("many")).select("tile", "set_id")
-    pairs = possible_pairs(pairs, bitmaps(pairs).drop("shingles"), percent)
+    pairs = owned(shared.where(~F.col("many")).select("tile", "set_id"))
+    pairs = possible_pairs(pairs, shingle_bitmaps(docs, pairs, words).drop("shingles"), percent)
     tiles = saved(pairs, "pairs")
     large = shared.where("many")
     if not large.isEmpty():
         tiles = tiles.unionByName(saved(family_tiles(large, percent), "families"))
-    links = saved(tile_links(tiles, bitmaps(tiles), percent), "links")
+    tiles = owned(tiles)
+    links = saved(tile_links(tiles, shingle_bitmaps(docs, tiles, words), percent), "links")
 
     names = sets.select("set_id", "first_id")
     members = links.select(F.col("set_id").alias("person_id"), F.col("link").alias("key"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from contact_quality.llm import near_dedup
 from contact_quality.llm.exact_dedup import deduplicate, open_index
 from contact_quality.llm.near_dedup import near_duplicates
 from contact_quality.session import new_run_dir
@@ -85,5 +88,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == _components(texts)
 
 
+def test_copies_of_a_text_count_once(spark, tmp_path, monkeypatch):
+    """Also copies whose doc_id falls into the same cell as that of the first one."""
+    cell = F.pmod(F.xxhash64("id"), F.lit(near_dedup.CELLS))
+    first = spark.range(1).select(cell).first()[0]
+    ids = [r.id for r in spark.range(1 << 23).where(cell == first).collect()]
+    assert len(ids) > 3
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(words)) for i in [*ids, 0]] + [(1 << 40, " ".join(words[:95]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(len(rows))
+    monkeypatch.setattr(near_dedup, "new_run_dir", lambda *_: str(tmp_path))
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+    assert spark.read.parquet(f"{tmp_path}/pairs").count() == 2
+
+
 def test_no_documents(spark):
     assert near_duplicates(_docs(spark, [])).count() == 0

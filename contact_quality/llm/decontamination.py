@@ -7,7 +7,9 @@
    drops nearly all others before the join.
 3. Where the values in the placeholders differ, a re-used question still
    replaces each value by the same other value throughout.  Matches without
-   that consistency are chance and are dropped.
+   that consistency are chance and are dropped.  Questions repeat their own
+   phrases, and a document can hold several versions of one; so each alignment
+   of item and document is judged by itself, besides the document as a whole.
 
 A document is contaminated by an item when enough of the item's windows match.
 Names are told by their capital letter, so texts in capitals or in small letters
@@ -25,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from contact_quality.llm.text_bytes import (
     byte_weights,
@@ -39,8 +42,11 @@ from contact_quality.session import shared_dir
 WORDS, LITERALS = 8, 5
 #: An item counts as found from this share of its windows, or this many in all.
 SHARE, ENOUGH = 0.5, 12
-#: Share of an item's values that must be replaced consistently.
+#: Share of an item's values that must be replaced consistently, or else of its
+#: found windows that must be verbatim.
 CONSISTENT = 0.8
+#: Words by which an alignment may move, where words were put in or left out.
+DRIFT = 64
 #: Cells of the table of benchmark hashes.
 CELLS = 1 << 20
 
@@ -193,45 +199,81 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS) -> DataFra
     found = template_windows(
         docs.select(F.col("doc_id").cast("long").alias("id"), "text"), words, asked
     )
+    pair = ["doc_id", "item_id", "named"]
     matches = (
-        found.select(F.col("id").alias("doc_id"), "template", F.col("slots").alias("doc_slots"))
+        found.select(
+            F.col("id").alias("doc_id"),
+            F.col("place").alias("doc_place"),
+            "template",
+            F.col("slots").alias("doc_slots"),
+        )
         .join(asked, "template")
         .select(
-            "doc_id", "item_id", "named", "place", F.arrays_zip("slots", "doc_slots").alias("values")
+            *pair,
+            "place",
+            "doc_place",
+            (F.col("slots") == F.col("doc_slots")).alias("verbatim"),
+            F.arrays_zip("slots", "doc_slots").alias("values"),
         )
         .checkpoint()
     )
-    pair = ["doc_id", "item_id", "named"]
+    group = [*pair, "scope"]
+    scoped = alignments(matches, pair)
     values = (
-        matches.select(*pair, F.explode("values").alias("pair"))
-        .groupBy(*pair, "pair.slots")
-        .agg(
-            F.countDistinct("pair.doc_slots").alias("others"),
-            F.max((F.col("pair.slots") != F.col("pair.doc_slots")).cast("int")).alias("changed"),
-        )
-        .groupBy(*pair)
-        .agg(
-            F.avg((F.col("others") == 1).cast("int")).alias("consistent"),
-            F.max("changed").alias("changed"),
-        )
+        scoped.select(*group, F.explode("values").alias("pair"))
+        .groupBy(*group, "pair.slots")
+        .agg(F.countDistinct("pair.doc_slots").alias("others"))
+        .groupBy(*group)
+        .agg(F.avg((F.col("others") == 1).cast("int")).alias("consistent"))
     )
     enough = F.least(F.ceil(SHARE * F.col("item_windows")), F.lit(ENOUGH))
+    same = F.col("verbatim_windows") / F.col("matched_windows")
     best = F.struct(
         (F.col("matched_windows") / F.col("item_windows")).alias("share"),
         "matched_windows",
         "item_windows",
-        (F.coalesce("changed", F.lit(0)) == 1).alias("reworded"),
+        "verbatim",
     )
     return (
-        matches.groupBy(*pair)
-        .agg(F.countDistinct("place").alias("matched_windows"))
+        scoped.groupBy(*group)
+        .agg(
+            F.countDistinct("place").alias("matched_windows"),
+            F.countDistinct(F.when(F.col("verbatim"), F.col("place"))).alias("verbatim_windows"),
+            F.min("verbatim").alias("verbatim"),
+        )
         .join(sizes, ["item_id", "named"])
         .where(F.col("matched_windows") >= enough)
-        .join(values, pair, "left")
-        .where(F.coalesce("consistent", F.lit(1.0)) >= CONSISTENT)
+        .join(values, group, "left")
+        .where(F.greatest(F.coalesce("consistent", F.lit(1.0)), same) >= CONSISTENT)
         .groupBy("doc_id", "item_id")
         .agg(F.max(best).alias("best"))
-        .select("doc_id", "item_id", "best.matched_windows", "best.item_windows", "best.reworded")
+        .select(
+            "doc_id",
+            "item_id",
+            "best.matched_windows",
+            "best.item_windows",
+            (~F.col("best.verbatim")).alias("reworded"),
+        )
+    )
+
+
+def alignments(matches: DataFrame, pair: list[str]) -> DataFrame:
+    """The matches once for each ``scope`` in which their values are compared.
+
+    These are the whole document, the exact alignment (document place minus item
+    place), and two overlapping ranges of alignments.  In the whole document, a
+    window found verbatim isn't also taken for a reworded one elsewhere.
+    """
+    shift = F.col("doc_place") - F.col("place")
+    in_item = F.max("verbatim").over(Window.partitionBy(*pair, "place"))
+    scopes = F.array(
+        F.when(F.col("verbatim") | ~in_item, F.lit("document")),
+        F.concat(F.lit("at "), shift),
+        F.concat(F.lit("from "), F.floor(shift / DRIFT) * DRIFT),
+        F.concat(F.lit("around "), F.round(shift / DRIFT).cast("long") * DRIFT),
+    )
+    return matches.select("*", scopes.alias("scopes")).select(
+        *pair, "place", "verbatim", "values", F.explode(F.array_compact("scopes")).alias("scope")
     )
 
 

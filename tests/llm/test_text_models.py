@@ -64,6 +64,19 @@ def test_reworded_questions_are_found(spark):
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_questions_that_repeat_phrases_or_stand_twice_are_found(spark):
+    sold = "On Monday the shop sold {} apples to its customers. On Tuesday the shop sold {} apples to its customers."
+    asked = "Then the old baker put {} loaves of bread into the oven and burnt {} of them before lunch."
+    items = spark.createDataFrame([(1, sold.format(12, 15)), (2, asked.format(30, 4))], "item_id long, text string")
+    texts = [
+        sold.format(12, 15), sold.format(7, 9), asked.format(30, 4) + " " + asked.format(50, 6),
+        asked.format(70, 8) + " " + asked.format(50, 6), asked.format(70, 8),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.reworded for r in decontamination.find_items(docs, items).collect()}
+    assert found == {(0, 1): False, (1, 1): True, (2, 2): False, (3, 2): True, (4, 2): True}
+
+
 def test_questions_in_other_case_are_found(spark):
     item = ("Gestern kaufte der Bäcker Jürgen Öztürk 12 Äpfel und 3 kg Mehl von Anna Berg, dann ging er "
             "mit Frau Ängström über den alten Markt nach Hause")

@@ -15,8 +15,11 @@ A document is contaminated by an item when enough of the item's windows match.
 Names are told by their capital letter, so texts in capitals or in small letters
 alone have none.  For those, each item also has templates that keep its names.
 
-Defined results: null and empty texts match nothing, nor does an item of fewer
-words than a window; repeated items each get their matches.
+An item without a usable window, because it is short or mostly numbers and
+names, is found where all its words stand in the same order, in any case.
+
+Defined results: null and empty texts match nothing; repeated items each get
+their matches.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql import Window
 
 from contact_quality.llm.text_bytes import (
     byte_weights,
+    mix,
     text_runs,
     window_hashes,
     word_hashes,
@@ -65,6 +69,9 @@ _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?:;\n\"")] = True
 _WEIGHTS = byte_weights(lower=True)
 _WEIGHTS[_KIND == _BREAK] = 0
+#: An odd factor, and the one that undoes it in 64 bits.
+_FACTOR = 0x9E3779B97F4A7C15
+_UNDO = np.uint64(pow(_FACTOR, -1, 1 << 64))
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
@@ -100,6 +107,17 @@ def title_case(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return capital & small
 
 
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash, in any case, and byte position of every run of letters or of digits."""
+    kind = _KIND[data]
+    begins = kind != _BREAK
+    begins[1:] &= kind[1:] != kind[:-1]
+    rows = offsets[:-1][offsets[:-1] < len(data)]
+    begins[rows] = kind[rows] != _BREAK
+    starts = np.flatnonzero(begins)
+    return word_hashes(fold_accents(data), starts, _WEIGHTS), starts
+
+
 def template_words(
     data: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,20 +126,14 @@ def template_words(
     The code of a plain word is its hash; neighbouring numbers, such as the parts
     of 1,250.75, and neighbouring names share one placeholder.
     """
-    kind = _KIND[data]
-    begins = kind != _BREAK
-    begins[1:] &= kind[1:] != kind[:-1]
-    rows = offsets[:-1][offsets[:-1] < len(data)]
-    begins[rows] = kind[rows] != _BREAK
-    starts = np.flatnonzero(begins)
-    values = word_hashes(fold_accents(data), starts, _WEIGHTS)
+    values, starts = plain_words(data, offsets)
     if not len(starts):
         return values, values, starts
     stops = np.concatenate([[0], np.cumsum(_STOPS[data])])[starts]
     owner = np.searchsorted(offsets, starts, "right")
     opens = np.ones(len(starts), bool)  # the first word of a sentence
     opens[1:] = (stops[1:] != stops[:-1]) | (owner[1:] != owner[:-1])
-    number = kind[starts] == _DIGIT
+    number = _KIND[data[starts]] == _DIGIT
     unit = np.isin(values, _UNITS)
     unit[1:] &= number[:-1] & ~opens[1:]
     unit[0] = False
@@ -179,11 +191,67 @@ def template_windows(rows: DataFrame, words: int = WORDS, known: DataFrame | Non
     return rows.mapInArrow(cut, "id long, place long, template long, slots array<long>")
 
 
+def word_sequences(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """(id, words, sequence): how many words each (id, text) has, and a hash of them all.
+
+    With ``known``, the same of every run of words in the texts that may be among
+    its sequences.
+    """
+    wanted = None
+    if known is not None:
+        lengths = [row.words for row in known.select("words").distinct().collect()]
+        table = np.zeros(CELLS, bool)
+        cell = F.pmod("sequence", F.lit(CELLS)).alias("cell")
+        table[known.select(cell).distinct().toArrow().column(0).to_numpy()] = True
+        wanted = rows.sparkSession.sparkContext.broadcast((lengths, np.packbits(table)))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths, table = (None, None) if wanted is None else wanted.value
+        table = None if table is None else np.unpackbits(table).astype(bool)
+        for batch in batches:
+            for row, offsets, data in text_runs(batch.column(1)):
+                words, starts = plain_words(data, offsets)
+                bounds = np.searchsorted(starts, offsets)
+                # Sums of words times powers; a run of any length is a difference of two.
+                powers = np.cumprod(np.full(len(words), _FACTOR, np.uint64))
+                undo = np.cumprod(np.full(len(words), _UNDO, np.uint64))
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
+
+                def hashes(first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+                    total = (sums[first + size] - sums[first]) * undo[first]
+                    return mix(total + np.asarray(size).astype(np.uint64)).view(np.int64)
+
+                found = []
+                if table is None:
+                    text = np.flatnonzero(np.diff(bounds))
+                    size = np.diff(bounds)[text]
+                    found.append((text, size, hashes(bounds[text], size)))
+                else:
+                    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
+                    for size in lengths:
+                        last = owner[size - 1 :]
+                        first = np.flatnonzero(last == owner[: len(last)])
+                        sequence = hashes(first, size)
+                        hit = table[sequence & (CELLS - 1)]
+                        once = np.unique(np.stack([owner[first[hit]], sequence[hit]]), axis=1)
+                        found.append((once[0], np.full(once.shape[1], size), once[1]))
+                for text, size, sequence in found:
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "id": batch.column(0).take(pa.array(row + text)),
+                            "words": size,
+                            "sequence": sequence,
+                        }
+                    )
+
+    return rows.mapInArrow(cut, "id long, words long, sequence long")
+
+
 def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS) -> DataFrame:
     """One row per contaminated document and item.
 
     doc_id, item_id, matched and all windows of the item, and whether values were
-    replaced (``reworded``).
+    replaced (``reworded``).  An item found by all its words counts as one window.
     """
     shared_dir(docs.sparkSession)
 
@@ -196,9 +264,8 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS) -> DataFra
     asked = item_templates(F.col("text"), True)
     asked = asked.unionByName(item_templates(F.lower("text"), False)).checkpoint()
     sizes = asked.groupBy("item_id", "named").agg(F.countDistinct("place").alias("item_windows"))
-    found = template_windows(
-        docs.select(F.col("doc_id").cast("long").alias("id"), "text"), words, asked
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    found = template_windows(texts, words, asked)
     pair = ["doc_id", "item_id", "named"]
     matches = (
         found.select(
@@ -234,7 +301,7 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS) -> DataFra
         "item_windows",
         "verbatim",
     )
-    return (
+    similar = (
         scoped.groupBy(*group)
         .agg(
             F.countDistinct("place").alias("matched_windows"),
@@ -245,8 +312,28 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS) -> DataFra
         .where(F.col("matched_windows") >= enough)
         .join(values, group, "left")
         .where(F.greatest(F.coalesce("consistent", F.lit(1.0)), same) >= CONSISTENT)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(best).alias("best"))
+        .select("doc_id", "item_id", best.alias("best"))
+    )
+    # Windows with names as placeholders are those that find texts in usual case.
+    rest = items.select(F.col("item_id").cast("long").alias("id"), "text").join(
+        asked.where("named").select(F.col("item_id").alias("id")), "id", "left_anti"
+    )
+    rest = word_sequences(rest).checkpoint()
+    if not rest.isEmpty():
+        whole = F.struct(
+            F.lit(1.0).alias("share"),
+            F.lit(1).cast("long").alias("matched_windows"),
+            F.lit(1).cast("long").alias("item_windows"),
+            F.lit(True).alias("verbatim"),
+        )
+        rest_ids = F.broadcast(rest.withColumnRenamed("id", "item_id"))
+        equal = word_sequences(texts, rest).join(rest_ids, ["words", "sequence"])
+        similar = similar.unionByName(
+            equal.select(F.col("id").alias("doc_id"), "item_id", whole.alias("best"))
+        )
+    return (
+        similar.groupBy("doc_id", "item_id")
+        .agg(F.max("best").alias("best"))
         .select(
             "doc_id",
             "item_id",

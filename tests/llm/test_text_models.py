@@ -77,6 +77,22 @@ def test_questions_that_repeat_phrases_or_stand_twice_are_found(spark):
     assert found == {(0, 1): False, (1, 1): True, (2, 2): False, (3, 2): True, (4, 2): True}
 
 
+def test_questions_without_windows_are_found(spark):
+    sums = "Add 12 and 15, 7 and 9, 31 and Bob 4, 8 and 16, 23 and 42."
+    items = spark.createDataFrame(
+        [(1, "What is the capital of France?"), (2, sums), (3, "?!"), (4, "what is the capital of France")],
+        "item_id long, text string",
+    )
+    texts = [
+        "Quiz: what is the capital of France? It is Paris. What is the capital of France?",
+        "WHAT IS THE CAPITAL OF FRANCE", "What is the capital", "of France?", f"Now. {sums} Done.",
+        sums.replace("42", "43"), None, "", "?!",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.reworded) for r in decontamination.find_items(docs, items).collect())
+    assert found == [(0, 1, False), (0, 4, False), (1, 1, False), (1, 4, False), (4, 2, False)]
+
+
 def test_questions_in_other_case_are_found(spark):
     item = ("Gestern kaufte der Bäcker Jürgen Öztürk 12 Äpfel und 3 kg Mehl von Anna Berg, dann ging er "
             "mit Frau Ängström über den alten Markt nach Hause")

@@ -30,8 +30,8 @@ UNKNOWN = "und"
 CELLS = 1 << 15
 #: Up to so many languages get one bit for each way to part them in two.
 EXHAUSTIVE = 5
-#: A score below this marks a text as ambiguous.
-AMBIGUOUS = 0.5
+#: A text is ambiguous if the second codeword loses less than so many times the best.
+AMBIGUOUS = 2.0
 
 # Bytes of letters keep their value, in lower case; all others become a space.
 _LETTER = np.full(256, 32, np.uint32)
@@ -110,9 +110,27 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, code, weights)
 
 
+def codeword_losses(model: LanguageModel, margins: np.ndarray) -> np.ndarray:
+    """The exponential loss of every codeword, a row per text."""
+    return np.exp(np.clip(-4 * margins[:, None, :] * model.codewords[None], -30, 30)).sum(axis=2)
+
+
+def ambiguous(model: LanguageModel, margins: np.ndarray) -> np.ndarray:
+    """Whether the two codewords that lose least are close, per row.
+
+    Margins shrink as languages are added, so each text's are first brought to a mean of 1.
+    """
+    if len(model.languages) < 2:
+        return np.zeros(len(margins), bool)
+    scale = np.abs(margins).mean(axis=1, keepdims=True)
+    losses = codeword_losses(model, margins / np.where(scale > 0, scale, 1))
+    least = np.partition(losses, 1, axis=1)
+    return least[:, 1] < AMBIGUOUS * least[:, 0]
+
+
 def decode(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place and score of the codeword with the least exponential loss, per row."""
-    losses = np.exp(np.clip(-4 * margins[:, None, :] * model.codewords[None], -30, 30)).sum(axis=2)
+    losses = codeword_losses(model, margins)
     best = losses.argmin(axis=1)
     chance = 1 / np.maximum(losses, 1e-12)
     return best, chance[np.arange(len(best)), best] / chance.sum(axis=1)
@@ -151,7 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "doc_id": batch.column(0),
                     "lang_pred": pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),
                     "score": np.where(known, chance, 0.0),
-                    "ambiguous": known & (chance < AMBIGUOUS),
+                    "ambiguous": known & ambiguous(fitted, margins),
                 }
             )
 

@@ -30,6 +30,23 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_clean_texts_of_many_languages_are_not_ambiguous(spark):
+    # Languages made up for the test: syllables of one script, and a third of the words in common.
+    chance = random.Random(5)
+    syllables = [a + b for a in "bcdfghjklmnprstvz" for b in "aeiou"]
+    common = ["".join(chance.choices(syllables, k=2)) for _ in range(100)]
+    rows = []
+    for language in range(25):
+        own = chance.sample(syllables, 30)
+        words = common + ["".join(chance.choices(own, k=chance.randint(1, 4))) for _ in range(200)]
+        rows += [(len(rows) + i, " ".join(chance.choices(words, k=60)), f"l{language}") for i in range(30)]
+    docs = spark.createDataFrame([*rows, (-1, "a", None)], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs.where("doc_id % 3 > 0"))
+    found = language_id.identify(docs, model).join(docs, "doc_id")
+    assert found.where("lang_pred <> lang").isEmpty()
+    assert [r.doc_id for r in found.where("ambiguous").collect()] == [-1]
+
+
 def test_quality_of_held_out_texts(spark, data_root):
     found = quality_rules.document_quality(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

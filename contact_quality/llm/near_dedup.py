@@ -31,13 +31,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from contact_quality.llm.text_bytes import mix, shingle_sets
 from contact_quality.operators.clusters import connected_components
-from contact_quality.session import new_run_dir
+from contact_quality.session import new_run_dir, shared_dir
 
 WORDS, PERCENT = 4, 85
 
@@ -47,6 +48,8 @@ CELLS, PARTS = 1 << 20, 16
 FEW = 16
 #: Sets in a block of a larger family.
 BLOCK = 512
+#: One set in so many is looked at for very common shingles, and how often these occur there.
+SAMPLE, COMMON = 64, 32
 #: Stands for a null doc_id in joins; it comes last, as null does in a minimum.
 NO_ID = (1 << 63) - 1
 
@@ -141,11 +144,33 @@ def set_id(shingles: np.ndarray) -> int:
     return int(_signed(mix(np.array([mix(shingles).sum() + _U(len(shingles))], np.uint64)))[0])
 
 
+def dealt_ends(sets: DataFrame) -> DataFrame:
+    """(shingle, n_shingles, set_id, common) of all rare ends, equal shingles together.
+
+    Only those of very common shingles are spread over all tasks.  These are told
+    by a sample; one that it misses is gathered like the others, and no link is lost.
+    """
+    sampled = sets.where(F.pmod(F.xxhash64("set_id"), F.lit(SAMPLE)) == 0)
+    common = (
+        sampled.select(F.explode("rare").alias("shingle"))
+        .groupBy("shingle")
+        .count()
+        .where(F.col("count") >= COMMON)
+        .select("shingle", F.lit(True).alias("common"))
+        .checkpoint()
+    )
+    ends = sets.select(F.explode("rare").alias("shingle"), "n_shingles", "set_id")
+    ends = ends.join(F.broadcast(common), "shingle", "left")
+    ends = ends.withColumn("common", F.coalesce("common", F.lit(False)))
+    return ends.repartition("shingle", F.when(F.col("common"), F.col("set_id")))
+
+
 def shared_ends(sets: DataFrame, percent: int) -> DataFrame:
     """(tile, set_id, n_shingles, many): the sets that share a rare shingle.
 
     Up to ``FEW`` sets come as tiles of two; of more, ``many`` is true and the
-    tile is the shingle.  Sizes too far apart are not brought together.
+    tile is the shingle.  Sizes too far apart are not brought together, but for
+    very common shingles, whose sets are passed on without being gathered.
     """
 
     def bring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,9 +178,14 @@ def shared_ends(sets: DataFrame, percent: int) -> DataFrame:
         for batch in _with_end(batches):
             columns = rest
             if batch is not None:
+                passed = batch.filter(batch.column(3))
+                if passed.num_rows:
+                    key, size, name = map(np.asarray, passed.columns[:3])
+                    yield _members(key, np.arange(len(key)), name, size, many=True)
+                    batch = batch.filter(pc.invert(batch.column(3)))
                 columns = [
                     np.concatenate([old, np.asarray(new)])
-                    for old, new in zip(rest, batch.columns, strict=True)
+                    for old, new in zip(rest, batch.columns[:3], strict=True)
                 ]
             key, size, name = columns
             if not len(key):
@@ -171,9 +201,8 @@ def shared_ends(sets: DataFrame, percent: int) -> DataFrame:
             yield from _tiles(key, size, name, bounds, percent)
 
     return (
-        sets.select(F.explode("rare").alias("shingle"), "n_shingles", "set_id")
-        .repartition("shingle")
-        .sortWithinPartitions("shingle", "n_shingles", "set_id")
+        dealt_ends(sets)
+        .sortWithinPartitions("common", "shingle", "n_shingles", "set_id")
         .mapInArrow(bring, "tile long, set_id long, n_shingles long, many boolean")
         .distinct()
     )
@@ -415,6 +444,7 @@ def tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
     spark = docs.sparkSession
+    shared_dir(spark)
     folder = new_run_dir(spark, "near-duplicates")
 
     def saved(rows: DataFrame, name: str) -> DataFrame:

@@ -102,5 +102,23 @@ def test_copies_of_a_text_count_once(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(f"{tmp_path}/pairs").count() == 2
 
 
+def test_sets_of_a_very_common_shingle_are_not_gathered(spark):
+    sets = spark.range(6000).select(
+        F.col("id").alias("set_id"), F.lit(50).cast("long").alias("n_shingles"),
+        F.array(F.lit(-1).cast("long"), "id").alias("rare"),
+    )
+    near_dedup.shared_dir(spark)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"  # small tasks would be put together
+    spark.conf.set(merged, "false")
+    try:
+        ends = near_dedup.dealt_ends(sets).where("shingle = -1")
+        tasks = [r["count"] for r in ends.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(merged)
+    assert sum(tasks) == 6000 and max(tasks) < 2000
+    shared = near_dedup.shared_ends(sets, 85)
+    assert shared.where("many and tile = -1").count() == shared.count() == 6000
+
+
 def test_no_documents(spark):
     assert near_duplicates(_docs(spark, [])).count() == 0

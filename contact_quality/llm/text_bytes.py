@@ -40,7 +40,8 @@ def byte_weights(lower: bool) -> np.ndarray:
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[_SPACES] = True
 _LOWERED = byte_weights(lower=True)
-_PLACES = np.cumprod(np.full(1 << 16, _STEP | _U(1), np.uint64))
+# Independent factors: with powers of one factor, long words of a regular pattern meet.
+_PLACES = mix((np.arange(1 << 16, dtype=np.uint64) + _U(1)) * _MIX_1) | _U(1)
 
 
 def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -75,9 +76,11 @@ def word_hashes(
     first = starts[0]
     values = weights[data[first:]]
     place = np.arange(first, len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    values *= _PLACES[place & 0xFFFF]
-    if place.max() > 0xFFFF:  # very long words: the higher part of the place counts too
-        values *= mix((place >> 16).astype(np.uint64)) | _U(1)
+    factors = _PLACES[place & 0xFFFF]
+    far = np.flatnonzero(place > 0xFFFF)  # in very long words the higher part counts too
+    if len(far):
+        factors[far] = mix(factors[far] + (place[far] >> 16).astype(np.uint64) * _STEP) | _U(1)
+    values *= factors
     return mix(np.add.reduceat(values, starts - first))
 
 

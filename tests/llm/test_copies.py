@@ -122,3 +122,13 @@ def test_sets_of_a_very_common_shingle_are_not_gathered(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(_docs(spark, [])).count() == 0
+
+
+def test_patterned_long_words_differ(spark):
+    """Words of two letters in a pattern whose sums of powers agree."""
+    def patterned(length, letters):
+        return "".join(letters[i.bit_count() % 2] for i in range(length))
+
+    texts = [patterned(n, x) for n in (1024, 1 << 17) for x in ("ab", "ba")]
+    found = near_duplicates(_docs(spark, texts)).collect()
+    assert all(r.component_id == r.doc_id for r in found)

@@ -16,7 +16,9 @@ Names are told by their capital letter, so texts in capitals or in small letters
 alone have none.  For those, each item also has templates that keep its names.
 
 An item without a usable window, because it is short or mostly numbers and
-names, is found where all its words stand in the same order, in any case.
+names, is found where all its words stand in the same order, in any case.  Few words
+prove little: those of fewer than ``IN_SENTENCE`` words must be whole sentences of
+the document, and those of fewer than ``IN_LINE`` words whole lines.
 
 Defined results: null and empty texts match nothing; repeated items each get
 their matches.
@@ -51,6 +53,8 @@ SHARE, ENOUGH = 0.5, 12
 CONSISTENT = 0.8
 #: Words by which an alignment may move, where words were put in or left out.
 DRIFT = 64
+#: Items of so many words are found anywhere in a sentence, or anywhere in a line.
+IN_SENTENCE, IN_LINE = 5, 3
 #: Cells of the table of benchmark hashes.
 CELLS = 1 << 20
 
@@ -67,6 +71,8 @@ _KIND[[*range(65, 91), *range(97, 123), *range(128, 256)]] = _WORD
 _KIND[48:58] = _DIGIT
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?:;\n\"")] = True
+_LINES = np.zeros(256, bool)
+_LINES[10] = True
 _WEIGHTS = byte_weights(lower=True)
 _WEIGHTS[_KIND == _BREAK] = 0
 #: An odd factor, and the one that undoes it in 64 bits.
@@ -118,6 +124,17 @@ def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return word_hashes(fold_accents(data), starts, _WEIGHTS), starts
 
 
+def bounds_of_parts(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Whether one of the bytes ``ends``, or the bound of a text, is before each word.
+
+    A last entry stands for the end of the last word.
+    """
+    part = np.concatenate([[0], np.cumsum(ends[data])])[starts] + np.searchsorted(offsets, starts, "right")
+    return np.diff(part, prepend=-1, append=-1) != 0
+
+
 def template_words(
     data: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -228,9 +245,16 @@ def word_sequences(rows: DataFrame, known: DataFrame | None = None) -> DataFrame
                     found.append((text, size, hashes(bounds[text], size)))
                 else:
                     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
+                    lines, sentences = (
+                        bounds_of_parts(data, offsets, starts, ends) for ends in (_LINES, _STOPS)
+                    )
                     for size in lengths:
                         last = owner[size - 1 :]
-                        first = np.flatnonzero(last == owner[: len(last)])
+                        fits = last == owner[: len(last)]
+                        if size < IN_SENTENCE and len(last):
+                            whole = lines if size < IN_LINE else sentences
+                            fits &= whole[: len(last)] & whole[size:]
+                        first = np.flatnonzero(fits)
                         sequence = hashes(first, size)
                         hit = table[sequence & (CELLS - 1)]
                         once = np.unique(np.stack([owner[first[hit]], sequence[hit]]), axis=1)
@@ -326,7 +350,7 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS) -> DataFra
             F.lit(1).cast("long").alias("item_windows"),
             F.lit(True).alias("verbatim"),
         )
-        rest_ids = F.broadcast(rest.withColumnRenamed("id", "item_id"))
+        rest_ids = rest.withColumnRenamed("id", "item_id")
         equal = word_sequences(texts, rest).join(rest_ids, ["words", "sequence"])
         similar = similar.unionByName(
             equal.select(F.col("id").alias("doc_id"), "item_id", whole.alias("best"))

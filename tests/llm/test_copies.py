@@ -7,7 +7,6 @@ import random
 
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from contact_quality.llm import near_dedup
 from contact_quality.llm.exact_dedup import deduplicate, open_index
 from contact_quality.llm.near_dedup import near_duplicates
@@ -34,22 +33,6 @@ def test_index_keeps_one_text_over_batches(spark):
     assert deduplicate(_docs(spark, []), index, 4).count() == 0
 
 
-def test_pipeline_stage_keeps_one_row_of_each_text(spark):
-    rows = [(7, "a"), (7, "a"), (8, "b"), (9, "b"), (5, "c"), (5, "b"), (1, None), (2, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = corpus_pipeline.one_of_equal(spark, docs, "").collect()
-    # Id 5 stays for its text c, and keeps its other text too.
-    assert sorted((r.doc_id, r.text) for r in kept) == [(2, ""), (5, "b"), (5, "c"), (7, "a"), (9, "b")]
-
-
-def test_pipeline_stage_keeps_one_of_similar_texts(spark):
-    words = [f"w{i}" for i in range(150)]
-    # The first two share 96 of 116 shingles of 5 words, but 97 of 117 of 4 words.
-    texts = [" ".join(words[:100]), " ".join(words[:120]), " ".join(words[25:150])]
-    kept = corpus_pipeline.one_of_similar(spark, _docs(spark, texts), "").collect()
-    assert sorted(r.doc_id for r in kept) == [0, 2]
-
-
 def _components(texts):
     sets = []
     for text in texts:

@@ -110,6 +110,18 @@ def test_questions_without_windows_are_found(spark):
     assert found == [(0, 1, False), (0, 4, False), (1, 1, False), (1, 4, False), (4, 2, False)]
 
 
+def test_questions_of_few_words_must_stand_alone(spark):
+    items = [(1, "Why?"), (2, "The"), (3, "Name three rivers."), (4, "What is the capital of France?")]
+    texts = [
+        "why not the other way", "They said why.\nWhy?\nBecause.", "the", "Please name three rivers of Peru",
+        "Task: name three rivers! Go", "Why? Because.", "So, what is the capital of France then", "Name three\nrivers",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontamination.find_items(docs, asked).collect())
+    assert found == [(1, 1), (2, 2), (4, 3), (6, 4), (7, 3)]
+
+
 def test_questions_in_other_case_are_found(spark):
     item = ("Gestern kaufte der Bäcker Jürgen Öztürk 12 Äpfel und 3 kg Mehl von Anna Berg, dann ging er "
             "mit Frau Ängström über den alten Markt nach Hause")

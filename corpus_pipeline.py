@@ -15,36 +15,36 @@ from contact_quality.llm import decontamination, exact_dedup, language_id, near_
 from contact_quality.session import new_run_dir
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with the number of their row as doc_id.
+
+    Ids can be missing, or shared by several texts; stages drop rows.  A row has the same
+    number whenever the saved table of a stage is read.
+    """
+    return docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ids are not in ``dropped``.
+    """The documents but for the rows whose numbers are in ``dropped``.
 
-    The ids are saved first: Spark then knows their size and joins accordingly.
+    The numbers are saved first: Spark then knows their size and joins accordingly.
     """
     path = new_run_dir(docs.sparkSession, "dropped-documents")
-    dropped.select("doc_id").distinct().write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    dropped.select(F.col("doc_id").alias("row")).distinct().write.parquet(path)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    return rows.join(docs.sparkSession.read.parquet(path), "row", "left_anti").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those that could be of several languages."""
-    judged = language_id.identify(docs, language_id.fit_languages(docs))
+    judged = language_id.identify(numbered(docs), language_id.fit_languages(docs))
     return without(docs, judged.where((F.col("lang_pred") == language_id.UNKNOWN) | F.col("ambiguous")))
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, and one of rows with equal id and text.
-
-    An id with several texts stays with all of them if one of them stays.
-    """
+    """Keep one document of each text."""
     index = exact_dedup.open_index(spark, new_run_dir(spark, "text-digests"))
-    found = exact_dedup.deduplicate(docs, index).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    stay = without(docs, found.where(~F.col("kept")))
-    path = new_run_dir(spark, "repeated-ids")
-    stay.groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(path)
-    repeated = spark.read.parquet(path)
-    once = stay.join(repeated, "doc_id", "left_anti")
-    again = stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(again).select(docs.columns)
+    return without(docs, exact_dedup.deduplicate(numbered(docs), index).where(~F.col("kept")))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,14 +52,14 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts link from four fifths of their 5-word shingles on.
     """
-    found = near_dedup.near_duplicates(docs, words=5, percent=80)
+    found = near_dedup.near_duplicates(numbered(docs), words=5, percent=80)
     return without(docs, found.where(F.col("doc_id") != F.col("component_id")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(docs, decontamination.find_items(docs, items))
+    return without(docs, decontamination.find_items(numbered(docs), items))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

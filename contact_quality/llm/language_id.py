@@ -32,6 +32,8 @@ CELLS = 1 << 15
 EXHAUSTIVE = 5
 #: A text is ambiguous if the second codeword loses less than so many times the best.
 AMBIGUOUS = 2.0
+#: Bits whose weights are gathered together: memory doesn't grow with the languages.
+BITS_AT_ONCE = 8
 
 # Bytes of letters keep their value, in lower case; all others become a space.
 _LETTER = np.full(256, 32, np.uint32)
@@ -155,9 +157,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if len(filled):
                     # Trigrams over the border of two texts are cut off by the second bound.
                     bounds = np.stack([offsets[filled], offsets[filled + 1] - 2], 1).ravel()
-                    weights = np.concatenate([fitted.weights[cells], fitted.weights[:1] * 0])
-                    sums = np.add.reduceat(weights, bounds, axis=0)[::2]
-                    margins[row + filled] = sums / (np.diff(offsets)[filled, None] - 2)
+                    length = np.diff(offsets)[filled, None] - 2
+                    for bit in range(0, margins.shape[1], BITS_AT_ONCE):
+                        bits = slice(bit, bit + BITS_AT_ONCE)
+                        weights = np.zeros((len(cells) + 1, len(fitted.weights[0, bits])), np.float32)
+                        weights[:-1] = fitted.weights[cells, bits]
+                        sums = np.add.reduceat(weights, bounds, axis=0)[::2]
+                        margins[row + filled, bits] = sums / length
             known = np.asarray(batch.column(2)) & bool(fitted.languages)
             best, chance = (
                 decode(fitted, margins)

@@ -13,7 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 2 << 20
+RUN_BYTES = 256 << 10
+#: Rows whose texts are copied together.
+RUN_ROWS = 1000
 
 _U = np.uint64
 _MIX_1, _MIX_2 = _U(0xBF58476D1CE4E5B9), _U(0x94D049BB133111EB)
@@ -46,6 +48,12 @@ _PLACES = mix((np.arange(1 << 16, dtype=np.uint64) + _U(1)) * _MIX_1) | _U(1)
 
 def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, row offsets, bytes) of runs of rows; a null text is empty."""
+    for first in range(0, len(column), RUN_ROWS):
+        for row, offsets, data in _runs(column.slice(first, RUN_ROWS)):
+            yield first + row, offsets, data
+
+
+def _runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     texts = column.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
     body = texts.buffers()[2]

@@ -36,12 +36,17 @@ from contact_quality.session import new_run_dir
 
 LENGTH, END_ID = 2048, 1
 VOCABULARY = "byte_bpe_50k.json"
-#: Rows of the table of counts by task and length up to which it is broadcast.
-BROADCAST_ROWS = 1_000_000
+#: Documents whose ids are held at a time.
+AT_ONCE = 500
 #: Distinct first lengths of combinations of three, and steps of the solver.
 SPREAD, STEPS = 48, 300
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``AT_ONCE`` rows."""
+    return (x.slice(at, AT_ONCE) for x in batches for at in range(0, x.num_rows, AT_ONCE))
+
+
 def tokenise(
     docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = END_ID
 ) -> DataFrame:
@@ -55,7 +60,7 @@ def tokenise(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         task, seen, fulls = TaskContext.get().partitionId(), np.zeros(length, np.int64), 0
-        for batch in (x.slice(at, 2000) for x in batches for at in range(0, x.num_rows, 2000)):
+        for batch in slices(batches):
             rows = []
             for ids in encoder.encode_column(batch.column(1)):
                 full, size = divmod(len(ids) + 1, length)
@@ -224,7 +229,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             rows: list[tuple] = []
             numbers = zip(*[column.to_pylist() for column in batch.columns[:4]], strict=True)
             for (doc, size, number, fulls), ids in zip(numbers, batch.column(4), strict=True):
@@ -247,9 +252,8 @@ def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
     kinds = dict.fromkeys(
         ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"), pa.int64()
     ) | {"ids": pa.binary()}
-    small = before.count() <= BROADCAST_ROWS
     return (
-        tokens.join(F.broadcast(before) if small else before, ["task", "size"])
+        tokens.join(before, ["task", "size"])
         .select(
             "doc_id",
             "size",

@@ -19,7 +19,7 @@ import tiktoken
 from contact_quality.llm.text_bytes import mix, text_runs, word_hashes
 
 #: Bytes of text whose words are looked up together.
-AT_ONCE = 5 << 20
+AT_ONCE = 1 << 20
 #: Slots for frequent chunks, and the most ids that one holds.
 SLOTS, SLOT_IDS = 1 << 17, 6
 

@@ -50,8 +50,11 @@ def phone_history_lookup(
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The phone history read with the schema its Parquet file carries."""
-    return read_parquet(spark, f"{tables_dir.rstrip('/')}/phone_history.parquet")
+    """The phone history read with the schema its Parquet file carries.
+
+    Arrival times have no zone and keep their wall-clock value in every session.
+    """
+    return read_parquet(spark, f"{tables_dir.rstrip('/')}/phone_history.parquet", zoned_timestamps=False)
 
 
 def phone_change_churn(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from contact_quality.operators import conform
-from contact_quality.plans import outputs
+from contact_quality.plans import history, outputs
 from contact_quality.sinks import (
     StageStore,
     is_complete,
@@ -242,3 +242,18 @@ def test_intake_saves_problems_apart_from_members(spark, small_tables):
     folder = problems.inputFiles()[0].rsplit("/quarantine/", 1)[0]
     assert spark.read.parquet(f"{folder}/members").count() == inputs.members(spark, small_tables).count()
     assert problems.count() == universe.intake_problems(spark, small_tables).count() > 0
+
+
+def test_wall_clock_times_survive_a_clock_change(spark, tmp_path):
+    """02:30 didn't exist on that day in that zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    stored = "2022-04-03T02:30:00.000001"
+    rows = spark.sql(f"SELECT '1' AS person_id, TIMESTAMP_NTZ '{stored.replace('T', ' ')}' AS loaded_at")
+    rows.write.parquet(f"{tmp_path}/phone_history.parquet")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+        found = history.scan_parquet(spark, str(tmp_path))
+        assert dict(found.dtypes)["loaded_at"] == "timestamp_ntz"
+        assert found.first().loaded_at.isoformat() == stored
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -27,9 +27,10 @@ def phone_version_keys(history: DataFrame) -> DataFrame:
     return history.select("person_id", change_day("changed_at").alias("day"), "seq")
 
 
-def phone_normalize(history: DataFrame) -> DataFrame:
-    """Person, change day, sequence and phone text of every version."""
+def phone_normalize(history: DataFrame, *others: str) -> DataFrame:
+    """Person, change day, sequence and phone text of every version, and ``others`` as stored."""
     return history.select(
+        *others,
         "person_id",
         change_day("changed_at").alias("day"),
         "seq",
@@ -70,16 +71,20 @@ def latest_phone_version(history: DataFrame) -> DataFrame:
     return _latest_keys(phone_version_keys(history))
 
 
-def current_phone_from_versions(versions: DataFrame) -> DataFrame:
-    """Current phones from normalized versions ``(person_id, day, seq, phone)``."""
-    latest = Window.partitionBy("person_id").orderBy(
+def current_phone_from_versions(versions: DataFrame, *within: str) -> DataFrame:
+    """Current phones from normalized versions ``(person_id, day, seq, phone)``.
+
+    ``within`` names columns, such as the kind of phone, for each value of which a
+    person has current phones of their own.
+    """
+    latest = Window.partitionBy("person_id", *within).orderBy(
         F.col("day").desc(), F.col("seq").desc_nulls_last()
     )
     return (
         versions.where(F.col("day").isNotNull())
         .withColumn("_rank", F.rank().over(latest))
         .where((F.col("_rank") == 1) & F.col("seq").isNotNull())
-        .select("person_id", "phone")
+        .select("person_id", *within, "phone")
         .distinct()
     )
 

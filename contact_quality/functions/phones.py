@@ -40,6 +40,12 @@ def change_day(changed_at: Column | str) -> Column:
     return F.substring(_col(changed_at).cast("string"), 1, 10)
 
 
+def valid_day(day: Column | str) -> Column:
+    """A change day as a date; NULL if there is no such date, or in the placeholder year 0001."""
+    d = _col(day)
+    return F.when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (d > "0001-12-31"), d.try_cast("date"))
+
+
 def phone_text(prefix: Column | str, line: Column | str) -> Column:
     """Area code and local number with outer spaces removed, joined.
 

@@ -80,8 +80,7 @@ def phone_lifetime(history: DataFrame) -> DataFrame:
         "days",
         "periods",
         (1 - F.col("ended") / F.sum("periods").over(longer)).alias("stay"),
-        F.explode(F.array(*map(F.lit, LIFETIME_MONTHS))).alias("months"),
-    )
+    ).select("*", F.explode(F.array(*map(F.lit, LIFETIME_MONTHS))).alias("months"))
     within = F.when(F.col("days") <= MONTH_DAYS * F.col("months"), F.col("stay")).otherwise(1.0)
     return stay.groupBy("phone_kind", "months").agg(
         F.sum("periods").alias("periods"), F.product(within).alias("share_current")

@@ -97,21 +97,19 @@ def kpi_report(universe: DataFrame) -> DataFrame:
 def report_by_portfolio(universe: DataFrame) -> DataFrame:
     """The KPI report per portfolio present in the universe, zeros included.
 
-    Sharing is still judged over the whole universe: per-phone totals are
-    joined to per-(phone, portfolio) totals, both pre-aggregated, so the
-    join sees at most one row per phone on one side and four on the other.
+    Sharing is still judged over the whole universe: rows are first counted per phone
+    and portfolio, and then summed up per phone, over at most a few rows each.
     """
     totals = universe.groupBy("portfolio").agg(*_row_rule_aggregates())
-    per_phone_portfolio = (
+    shared = (
         universe.where(F.col("phone").isNotNull())
         .groupBy("phone", "portfolio")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(is_active()).alias("active_rows"),
         )
-    )
-    shared = (
-        per_phone_portfolio.join(shared_phone_counts(universe).select("phone"), "phone", "left_semi")
+        .withColumn("phone_count", F.sum("rows").over(Window.partitionBy("phone")))
+        .where(F.col("phone_count") >= SHARED_MIN_ROWS)
         .groupBy("portfolio")
         .agg(
             F.sum("rows").alias(f"{PHONE_SHARED}__vig"),

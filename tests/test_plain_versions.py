@@ -146,6 +146,36 @@ def test_failure_hotspots(spark, folder, known):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_feed_dependencies(spark, folder, known, tmp_path):
+    feeds = {name: [tuple(r.values()) for r in known.rows(name)] for name in ("corporate_feed", "sme_feed", "global_feed")}
+    columns = {name: list(known.rows(name)[0]) for name in feeds}
+    feeds["retail_feed"], columns["retail_feed"] = [tuple(r[:13]) for r in known.retail], [f"field_{i}" for i in range(13)]
+    expected, breaking = set(), {}
+    for name, rows in feeds.items():
+        width = len(columns[name])
+        for dependent in range(width):
+            least = []
+            for size in range(width):
+                for given in combinations([x for x in range(width) if x != dependent], size):
+                    if any(x <= set(given) for x in least):
+                        continue
+                    values = defaultdict(Counter)
+                    for row in rows:
+                        values[tuple(row[x] for x in given)][row[dependent]] += 1
+                    broken = len(rows) - sum(max(x.values()) for x in values.values())
+                    if broken <= 0.01 * len(rows):
+                        least.append(set(given))
+                        key = name, ",".join(sorted(columns[name][x] for x in given)), columns[name][dependent]
+                        expected.add((*key, broken))
+                        breaking[key] = broken
+    assert {tuple(r) for r in analysis.feed_dependencies(spark, folder, str(tmp_path)).collect()} == expected
+    for name in feeds:
+        own = {key[1:]: n for key, n in breaking.items() if key[0] == name and n}
+        if own:
+            rows = spark.read.parquet(f"{tmp_path}/{name}").groupBy("determinant", "dependent").count().collect()
+            assert {(r.determinant, r.dependent): r["count"] for r in rows} == own
+
+
 def test_audit_sample(spark, folder, known):
     universe = known.universe()
     carried = Counter(row.phone for row in universe)

@@ -4,12 +4,14 @@ The index is a Parquet table bucketed and sorted by SHA-256 digest at a path
 that later sessions can open again.  A new batch of documents is reduced to
 one row per digest, sort-merge anti-joined with the index, and only digests
 that the index lacks are appended.  The join reads the index bucket by
-bucket, so the index is not shuffled however large it has grown.
+bucket, so the index is not shuffled however large it has grown.  Texts are read and
+hashed once; everything after that works on their saved digests.
 
 Defined results: a null text counts as empty; equal texts in one batch keep
 the largest ``doc_id``; a text that an earlier batch kept is dropped in later
-ones; a document without id stays only if no other has its text; an empty table
-gives an empty result; other columns are ignored.
+ones; a document without id stays only if no other has its text; rows equal in id and
+text are all kept or all dropped; an empty table gives an empty result; other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -52,7 +54,9 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFram
     number of documents of this batch with the text.
     """
     spark = docs.sparkSession
-    digests = text_digests(docs)
+    path = new_run_dir(spark, "batch-digests")
+    text_digests(docs).write.parquet(path)
+    digests = spark.read.parquet(path)
     groups = digests.groupBy("text_sha256").agg(
         F.max("doc_id").alias("keep_id"),
         F.count(F.lit(1)).alias("group_size"),

@@ -48,8 +48,11 @@ CELLS, PARTS = 1 << 20, 16
 FEW = 16
 #: Sets in a block of a larger family.
 BLOCK = 512
-#: One set in so many is looked at for very common shingles, and how often these occur there.
-SAMPLE, COMMON = 64, 32
+#: One set in so many is looked at for very common shingles, how often these occur there, and
+#: how many of them are dealt with as such at most.
+SAMPLE, COMMON, MOST_COMMON = 64, 32, 10_000
+#: Texts that more than one document in so many has are joined without a shuffle.
+HOT = 1000
 #: Stands for a null doc_id in joins; it comes last, as null does in a minimum.
 NO_ID = (1 << 63) - 1
 
@@ -147,7 +150,7 @@ def set_id(shingles: np.ndarray) -> int:
 def dealt_ends(sets: DataFrame) -> DataFrame:
     """(shingle, n_shingles, set_id, common) of all rare ends, equal shingles together.
 
-    Only those of very common shingles are spread over all tasks.  These are told
+    Only those of the most common shingles are spread over all tasks.  These are told
     by a sample; one that it misses is gathered like the others, and no link is lost.
     """
     sampled = sets.where(F.pmod(F.xxhash64("set_id"), F.lit(SAMPLE)) == 0)
@@ -156,6 +159,8 @@ def dealt_ends(sets: DataFrame) -> DataFrame:
         .groupBy("shingle")
         .count()
         .where(F.col("count") >= COMMON)
+        .orderBy(F.desc("count"), "shingle")
+        .limit(MOST_COMMON)
         .select("shingle", F.lit(True).alias("common"))
         .checkpoint()
     )
@@ -459,6 +464,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             F.min("doc_id").alias("first_id"),
             F.first("n_shingles").alias("n_shingles"),
             F.first("rare").alias("rare"),
+            F.count(F.lit(1)).alias("copies"),
         )
     )
     shared = saved(shared_ends(sets, percent), "shared")
@@ -478,7 +484,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     tiles = owned(tiles)
     links = saved(tile_links(tiles, shingle_bitmaps(docs, tiles, words), percent), "links")
 
-    names = sets.select("set_id", "first_id")
+    names = sets.select("set_id", "first_id", "copies")
     members = links.select(F.col("set_id").alias("person_id"), F.col("link").alias("key"))
     labels = connected_components(members.select("person_id").distinct(), members)
     joined = names.join(labels.withColumnRenamed("person_id", "set_id"), "set_id")
@@ -488,11 +494,18 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     first = first.withColumn("hash", F.xxhash64("label"))
     components = names.join(
         joined.join(first, ["label", "hash"]).select("set_id", "component_id"), "set_id", "left"
-    ).select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
+    ).select("set_id", "copies", F.coalesce("component_id", "first_id").alias("component_id"))
     components = saved(components, "components")
-    return described.join(components, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    # Fewer than HOT texts have so many copies.  Those and blank texts stay out of the shuffle.
+    hot = components.where(F.col("copies") * HOT > described.count())
+    hot = hot.select("set_id", F.struct("component_id").alias("hot"))
+    rows = described.select("doc_id", "n_shingles", "set_id").join(F.broadcast(hot), "set_id", "left")
+    blank = F.col("set_id").isNull()
+    settled = rows.where(blank | F.col("hot").isNotNull()).select(
+        "doc_id", "n_shingles", F.when(blank, F.col("doc_id")).otherwise(F.col("hot.component_id")).alias("component_id")
     )
+    others = rows.where(~blank & F.col("hot").isNull()).join(components, "set_id")
+    return settled.unionByName(others.select("doc_id", "n_shingles", "component_id"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

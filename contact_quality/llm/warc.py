@@ -13,7 +13,8 @@ payload's digest is computed on the way and compared with the one stored.
 
 Defined results: a null page counts as empty; a null or odd url is written
 percent-encoded; a revisit reports the length and digest of the page it repeats;
-pages without an id are always stored as responses.
+pages without an id are always stored as responses; repeated page ids each get a record; an
+empty table gives no archive.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ from contact_quality.session import new_run_dir
 
 #: Payloads of fewer bytes are never replaced by a revisit.
 LEAST_REVISITED = 100
-#: Readers get an archive whole, so it must not grow with the crawl.
-RECORDS_PER_FILE = 20_000
+#: Readers get an archive whole, so it must not grow with the crawl: payload bytes in one, by
+#: the mean size of a page.
+ARCHIVE_BYTES = 256 << 20
 #: Compressed bytes that are inflated at a time, and at most given out at a time.
 PIECE, INFLATED = 1 << 16, 1 << 20
 
@@ -41,37 +43,35 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-L
 _ID, _NO_ID = "urn:x-page:", "none"
 
 
-def plan_records(pages: DataFrame) -> DataFrame:
-    """page_id, url, html, digest, bytes and the page that each revisit refers to."""
+def plan_records(pages: DataFrame) -> tuple[DataFrame, int]:
+    """page_id, url, html, digest, bytes and the page that each revisit refers to; and the mean size.
+
+    Copies are found by their digests alone.  Pages are only moved if very many are revisits.
+    """
+    spark = pages.sparkSession
     html = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select(
+    columns = [
         F.col("page_id").cast("long").alias("page_id"),
-        "url",
-        html.cast("binary").alias("html"),
         F.sha2(html, 256).alias("digest"),
         F.octet_length(html).cast("long").alias("bytes"),
+    ]
+    folder = new_run_dir(spark, "page-digests")
+    pages.select(*columns).write.parquet(f"{folder}/digests")
+    rows = spark.read.parquet(f"{folder}/digests")
+    size = rows.agg(F.avg("bytes")).first()[0] or 0
+    rows = rows.where(F.col("bytes") >= LEAST_REVISITED)
+    repeated = rows.groupBy("digest").agg(
+        F.min("page_id").alias("refers_to"), F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies")
     )
-    repeated = (
-        rows.where(F.col("bytes") >= LEAST_REVISITED)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-        .where("copies > 1")
-        .select("digest", "first_id", F.lit(True).alias("long"))
-    )
-    # The second key makes Spark shuffle both sides, so that it can split hot payloads.
-    long = F.col("bytes") >= LEAST_REVISITED
-    return (
-        rows.withColumn("long", long)
-        .join(repeated, ["digest", "long"], "left")
-        .select(
-            "page_id",
-            "url",
-            "html",
-            "digest",
-            "bytes",
-            F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to"),
-        )
-    )
+    # The size as a second key makes Spark shuffle both sides, so that it can split hot payloads.
+    repeated = repeated.where("copies > 1").drop("copies")
+    revisits = rows.join(repeated, ["digest", "bytes"]).where("page_id <> refers_to")
+    revisits.select("page_id", "digest", "refers_to").distinct().write.parquet(f"{folder}/revisits")
+    revisits = spark.read.parquet(f"{folder}/revisits")
+    records = pages.select(*columns, "url", html.cast("binary").alias("html"))
+    return records.join(revisits, ["page_id", "digest"], "left").select(
+        "page_id", "url", "html", "digest", "bytes", "refers_to"
+    ), int(size)
 
 
 def record(page_id, url, html: bytes, digest, size, refers_to, date: str) -> bytes:
@@ -117,12 +117,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
                 members.append(member(content)[:-1])
             yield pa.RecordBatch.from_pydict({"member": pa.array(members, pa.binary())})
 
+    records, size = plan_records(pages)
     (
-        plan_records(pages)
-        .mapInArrow(write, "member binary")
+        records.mapInArrow(write, "member binary")
         .select(F.col("member").cast("string"))
         .write.option("lineSep", "\0")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", ARCHIVE_BYTES // (size + 1000) + 1)
         .text(path)
     )
 

@@ -10,8 +10,13 @@ whose distrust outweighs its trust is blocked.
 Host edges come from absolute links in the pages, and from each subdomain to
 the nearest parent domain that is a host itself, and back.
 
+Ranks are computed until no host's moves by more than ``TOLERANCE``; each is then within six
+times that of its final value.  So a host counts as reached by neither only if its
+share is that small: some 45 links from the nearest seed.
+
 Defined results: an url that is null or has no ``://`` has an empty host and
-path and is allowed; hosts that neither trust nor distrust reaches are allowed.
+path and is allowed; hosts that neither trust nor distrust reaches are allowed; repeated
+page ids each get their row; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-DAMPING, ROUNDS, TOLERANCE = 0.85, 20, 1e-6
+DAMPING, TOLERANCE = 0.85, 1e-4
 #: Share of distrust from which a host is blocked.
 THRESHOLD = 0.5
 
@@ -136,8 +141,9 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     start = start.checkpoint()
     if flows.isEmpty():
         return start
-    ranks = start
-    for _ in range(ROUNDS):
+    ranks, change, rounds = start, 1.0, 0
+    folder = new_run_dir(seeds.sparkSession, "link-ranks")
+    while change > TOLERANCE:
         received = (
             flows.join(ranks, "host")
             .groupBy(F.col("to").alias("host"))
@@ -161,15 +167,17 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
                 "old_trust",
                 "old_distrust",
             )
-            .checkpoint()
         )
-        change = F.max(
+        # A table, not a checkpoint: Spark would multiply the estimated sizes of these in each round.
+        rounds += 1
+        moved.write.parquet(f"{folder}/{rounds}")
+        moved = seeds.sparkSession.read.parquet(f"{folder}/{rounds}")
+        moves = F.max(
             F.abs(F.col("trust") - F.col("old_trust"))
             + F.abs(F.col("distrust") - F.col("old_distrust"))
         )
         ranks = moved.select("host", "trust", "distrust")
-        if (moved.agg(change).first()[0] or 0.0) < TOLERANCE:
-            break
+        change = moved.agg(moves).first()[0] or 0.0
     return ranks
 
 

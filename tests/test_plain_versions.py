@@ -254,6 +254,27 @@ def test_report_trend(spark, folder, known):
         assert found[month] == plain.report(known.universe(f"{month}-31"))
 
 
+def test_rule_failure_changes(spark, folder, known):
+    def state(day):
+        universe = known.universe(day)
+        carried = Counter(row.phone for row in universe)
+        phones, fails = defaultdict(set), defaultdict(set)
+        for row in universe:
+            phones[row.person_id].add(row.phone)
+            own = {code for code, (n, _) in plain.report([row]).items() if n and code[0] == "5"}
+            fails[row.person_id] |= own | ({"5.O.007"} if row.phone is not None and carried[row.phone] > 1 else set())
+        return phones, fails
+
+    (old_phones, old), (phones, new) = state("2022-12-31"), state("2023-12-31")
+    expected = [
+        (person, f"K.BMX.PE.0000{code}", "new" if code in new[person] else "mended", phones[person] != old_phones[person])
+        for person in phones
+        for code in old[person] ^ new[person]
+    ]
+    _same(analysis.rule_failure_changes(spark, folder), expected)
+    assert analysis.rule_failure_changes(spark, folder, "2020-01-01", "2020-01-01").count() == 0
+
+
 def test_contact_repair(spark, folder, known):
     reached = defaultdict(bool)
     for row in known.universe():

@@ -4,12 +4,13 @@ Two documents link when the Jaccard similarity of their word-shingle sets
 reaches the threshold.  No link between different sets is lost:
 
 1. **Frequencies.** A fixed-size table of hashed counts tells which shingles
-   are common.  It only orders shingles, so its collisions cost no link.
-2. **Rare ends.** Similar sets share at least one of their
-   ``n - ceil(t * n) + 1`` rarest shingles, in any order that all sets agree
-   on.  Passages that many documents share come last in the order and so
-   bring no documents together that have little else in common.
-3. **Tiles.** Sets that share such a shingle and are of fitting sizes are
+   are common.  It only orders parts of sets, so its collisions cost no link.
+2. **Parts.** Each set is cut by hash into more parts than a similar set can
+   have different shingles, so similar sets have equal parts.  At least one of
+   these is among the few parts that come first in an order that all sets agree
+   on: large ones with rare shingles.  One shingle is often shared by chance, the
+   more so the more documents there are; a whole part is not.
+3. **Tiles.** Sets that share such a part and are of fitting sizes are
    compared: a few sets pair by pair; families of many sets are merged first
    and cut into blocks of neighbouring sizes, so that each pair of blocks is
    one tile, whichever and however many shingles its sets share.
@@ -44,11 +45,11 @@ WORDS, PERCENT = 4, 85
 
 #: Cells of the table of hashed counts, and the parts in which it is summed.
 CELLS, PARTS = 1 << 20, 16
-#: Up to so many sets that share a rare shingle are compared pair by pair.
+#: Up to so many sets that share a part are compared pair by pair.
 FEW = 16
 #: Sets in a block of a larger family.
 BLOCK = 512
-#: One set in so many is looked at for very common shingles, how often these occur there, and
+#: One set in so many is looked at for very common parts, how often these occur there, and
 #: how many of them are dealt with as such at most.
 SAMPLE, COMMON, MOST_COMMON = 64, 32, 10_000
 #: Texts that more than one document in so many has are joined without a shuffle.
@@ -64,7 +65,10 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """In how many documents the shingles of each hash cell occur, as a power of two."""
+    """In how many documents the shingles of each hash cell occur, as a power of two.
+
+    Cells that are no fuller than others by chance are on one level.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
@@ -101,15 +105,56 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     found = {row.part: np.frombuffer(row.counts, np.int64) for row in parts.collect()}
     empty = np.zeros(CELLS // PARTS, np.int64)
     total = np.concatenate([found.get(part, empty) for part in range(PARTS)])
-    return np.ceil(np.log2(total + 1)).astype(np.uint8)
+    return np.ceil(np.log2(np.maximum(total + 1, 4 * total.mean()))).astype(np.uint8)
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> _U(44)).astype(np.int64)
 
 
+def most_different(size: int, other: int, percent: int) -> int:
+    """How many shingles only one of two linked sets of up to these sizes can have."""
+    return (100 - percent) * (size + other) // (100 + percent)
+
+
+def part_names(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a sorted set, one of which every linked set has too.
+
+    With up to ``d`` different shingles, all but ``d`` parts of two sets are equal.  The first
+    of the equal ones in the common order is among the first ``d + 1`` parts of either set.
+    The number of parts depends on the size's power of two; a set that can link with
+    smaller ones below that power is cut in their way too.
+    """
+    size, mixed, level = len(shingles), mix(shingles), levels[_cells(shingles)]
+    power = 1 << (size.bit_length() - 1)
+    ways = [(2 * power - 1, 100 * size // percent)]
+    if percent * size <= 100 * (power - 1):
+        ways.append((power - 1, power - 1))
+    names = []
+    for largest, other in ways:
+        most = most_different(largest, 100 * largest // percent, percent)
+        parts = most + most // 3 + 1
+        wanted = min(most_different(size, other, percent) + 1, parts)
+        place = ((shingles >> _U(32)) * _U(parts)) >> _U(32)
+        starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        way = _U(parts << 32)
+        name = mix(np.add.reduceat(mixed, starts) + mix(place[starts] + way))
+        if len(name) > wanted:
+            length = np.minimum(np.diff(starts, append=size), 255).astype(np.uint64)
+            rarest = np.minimum.reduceat(level, starts).astype(np.uint64)
+            # A shingle more is worth as much as one that is four times as rare.
+            rarest += _U(2) * (_U(4) - np.minimum(length, _U(4)))
+            rank = (rarest << _U(56)) | ((_U(255) - length) << _U(48)) | (name >> _U(16))
+            name = name[np.argpartition(rank, wanted - 1)[:wanted]]
+        elif len(name) < wanted:  # empty parts come last
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), place[starts])
+            name = np.append(name, mix(mix(empty[: wanted - len(name)] + way)))
+        names.append(name)
+    return np.concatenate(names)
+
+
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id and the rare end of each document's shingle set.
+    """doc_id, n_shingles, set_id and the names of the first parts of each document's shingle set.
 
     Equal sets have equal ids; a document without shingles has no set id.
     """
@@ -117,23 +162,18 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, ends = [], [], []
+            sizes, ids, parts = [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 size = len(shingles)
                 sizes.append(size)
                 ids.append(set_id(shingles) if size else None)
-                rank = (levels.value[_cells(shingles)].astype(np.uint64) << _U(56)) | (
-                    shingles >> _U(8)
-                )
-                length = min(size, size - (percent * size + 99) // 100 + 1)
-                rarest = np.argpartition(rank, length - 1)[:length] if length < size else slice(None)
-                ends.append(_signed(shingles[rarest]))
+                parts.append(_signed(part_names(shingles, levels.value, percent) if size else shingles))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column(0),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_id": pa.array(ids, pa.int64()),
-                    "rare": pa.array(ends, pa.list_(pa.int64())),
+                    "rare": pa.array(parts, pa.list_(pa.int64())),
                 }
             )
 
@@ -148,9 +188,9 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def dealt_ends(sets: DataFrame) -> DataFrame:
-    """(shingle, n_shingles, set_id, common) of all rare ends, equal shingles together.
+    """(shingle, n_shingles, set_id, common) of all sets' parts, equal parts together.
 
-    Only those of the most common shingles are spread over all tasks.  These are told
+    Only the most common parts are spread over all tasks.  These are told
     by a sample; one that it misses is gathered like the others, and no link is lost.
     """
     sampled = sets.where(F.pmod(F.xxhash64("set_id"), F.lit(SAMPLE)) == 0)
@@ -171,11 +211,11 @@ def dealt_ends(sets: DataFrame) -> DataFrame:
 
 
 def shared_ends(sets: DataFrame, percent: int) -> DataFrame:
-    """(tile, set_id, n_shingles, many): the sets that share a rare shingle.
+    """(tile, set_id, n_shingles, many): the sets that share a part.
 
     Up to ``FEW`` sets come as tiles of two; of more, ``many`` is true and the
-    tile is the shingle.  Sizes too far apart are not brought together, but for
-    very common shingles, whose sets are passed on without being gathered.
+    tile is the part.  Sizes too far apart are not brought together, but for
+    very common parts, whose sets are passed on without being gathered.
     """
 
     def bring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

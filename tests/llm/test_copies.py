@@ -103,6 +103,16 @@ def test_sets_of_a_very_common_shingle_are_not_gathered(spark):
     assert shared.where("many and tile = -1").count() == shared.count() == 6000
 
 
+def test_shingles_shared_by_chance_bring_no_texts_together(spark):
+    """Random texts of few words share hundreds of shingles each, but no two are similar."""
+    chance = random.Random(5)
+    words = [f"w{i}" for i in range(15)]
+    texts = [" ".join(chance.choices(words, k=300)) for _ in range(1500)]
+    near_dedup.shared_dir(spark)
+    sets = near_dedup.document_sets(_docs(spark, texts), 4, 85)
+    assert near_dedup.shared_ends(sets, 85).count() < len(texts) / 10
+
+
 def test_no_documents(spark):
     assert near_duplicates(_docs(spark, [])).count() == 0
 

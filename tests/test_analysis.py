@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from contact_quality.functions import address_key
-from contact_quality.operators import clusters, model, monitoring
+from contact_quality.operators import clusters, dependencies, model, monitoring
 from contact_quality.plans import inputs
 
 
@@ -128,3 +128,20 @@ def test_validity_model_auc(spark, data_root):
     rows = out.collect()
     assert len(rows) == held
     assert all(0.0 <= r.p_reached <= 1.0 for r in rows)
+
+
+def test_only_likely_dependencies_are_counted_in_full(spark, monkeypatch):
+    """A part of the values shows that random columns determine nothing."""
+    rows = spark.range(30000).selectExpr("hash(id, 1) % 300 AS a", "hash(id, 2) % 300 AS b").selectExpr("a", "b", "abs(a) AS c")
+    coded = dependencies._coded(rows).localCheckpoint()
+    counted, count = [], dependencies.breaking_rows
+
+    def spy(coded, sets, part):
+        if part == 1:
+            counted.extend((columns, at) for columns, open_ in sets for at in open_)
+        return count(coded, sets, part)
+
+    monkeypatch.setattr(dependencies, "breaking_rows", spy)
+    monkeypatch.setattr(dependencies, "LARGE", 0)
+    assert dependencies.find_dependencies(coded, 3, 0.01) == [((0,), 2, 0)]
+    assert ((0,), 2) in counted and ((0,), 1) not in counted and ((1,), 0) not in counted

@@ -7,7 +7,7 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 
-from contact_quality.streaming.phone_alerts import DAYS, add_day, run_phone_alerts_stream
+from contact_quality.streaming.phone_alerts import DAYS, add_day, block_alerts, run_phone_alerts_stream
 
 SCHEMA = "person_id string, changed_at string, seq int, prefix string, line string"
 
@@ -74,3 +74,16 @@ def test_days_are_counted_once_in_any_order():
         for day in days:
             seen, _ = add_day(seen, day, counts)
         assert counts == [int(any(end <= day < end + DAYS for day in days)) for end in range(DAYS)]
+
+
+def test_alerts_of_a_whole_block():
+    """All changes of a person in a block are counted at once."""
+    chance = random.Random(4)
+    for _ in range(200):
+        changes = {(str(chance.randint(0, 5)), chance.randint(0, 2 * DAYS - 2)) for _ in range(chance.randint(1, 12))}
+        expected = []
+        for day in range(DAYS):
+            phones = {phone for phone, place in changes if day <= place < day + DAYS}
+            if len(phones) >= 3 and any(place == day + DAYS - 1 for _, place in changes):
+                expected.append((day, len(phones)))
+        assert block_alerts(list(changes)) == expected

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,45 +80,32 @@ def person_email_conflicts(persons: DataFrame) -> DataFrame:
 def column_profile(table: DataFrame, name: str) -> DataFrame:
     """How filled and how varied each column of a table is.
 
-    Every value of every column is counted once before anything else, so exact
-    distinct counts of all columns need one shuffle of distinct values.
+    Equal values of a column are counted together before anything else, so an exact distinct
+    count needs one shuffle of distinct values.  Each column is read by itself: a task then
+    holds the values of one column, however many the table has.
     """
-    columns = [(field.name, field.dataType.typeName() == "string") for field in table.schema]
-    types = dict(table.dtypes)
-    cells = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(text).alias("is_text"),
-            # Local times repeat when clocks go back; microseconds don't.
-            (F.unix_micros(column) if types[column] == "timestamp" else F.col(column))
-            .cast("string")
-            .alias("value"),
-        )
-        for column, text in columns
-    ]
-    values = table.select(F.inline(F.array(*cells))).groupBy("column_name", "is_text", "value").count()
-    # A column of an empty table has a row too.
-    none = table.sparkSession.createDataFrame(columns, "column_name string, is_text boolean").select(
-        "*", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("count")
+    return reduce(DataFrame.unionByName, [_value_profile(table, column) for column in table.columns]).select(
+        F.lit(name).alias("table_name"), "*"
     )
+
+
+def _value_profile(table: DataFrame, column: str) -> DataFrame:
+    kind = table.schema[column].dataType.typeName()
+    # Local times repeat when clocks go back; microseconds don't.
+    stored = F.unix_micros(column) if kind == "timestamp" else F.col(column)
     value = F.col("value")
 
     def rows(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+        return F.coalesce(F.sum(F.when(condition, F.col("count")).otherwise(0)), F.lit(0))
 
     def text_rows(condition: Column) -> Column:
-        return F.when(F.col("is_text"), rows(condition))
-
-    return (
-        values.unionByName(none)
-        .groupBy("column_name", "is_text")
-        .agg(
-            F.sum("count").alias("row_count"),
-            rows(value.isNull()).alias("null_count"),
-            text_rows(F.trim(value) == "").alias("blank_count"),
-            text_rows(id_to_int(value).isNotNull()).alias("integer_count"),
-            F.count("value").alias("distinct_count"),
-        )
-        .drop("is_text")
-        .select(F.lit(name).alias("table_name"), "*")
+        return rows(condition) if kind == "string" else F.lit(None).cast("long")
+
+    return table.select(stored.cast("string").alias("value")).groupBy("value").count().agg(
+        F.lit(column).alias("column_name"),
+        rows(F.lit(True)).alias("row_count"),
+        rows(value.isNull()).alias("null_count"),
+        text_rows(F.trim(value) == "").alias("blank_count"),
+        text_rows(id_to_int(value).isNotNull()).alias("integer_count"),
+        F.count("value").alias("distinct_count"),
     )

@@ -54,6 +54,14 @@ def test_domain_corrections_equal_brute_force(spark, data_root):
         assert got == _corrections(rows)
 
 
+def test_columns_are_profiled_one_by_one(spark):
+    """No task turns a row into one value per column, which it would have to hold together."""
+    table = spark.createDataFrame([("a", 1, "x"), ("b", 1, None)], "a string, b int, c string")
+    profile = column_profile(table, "t")
+    assert "Generate" not in profile._jdf.queryExecution().toString()
+    assert {r.column_name: r.distinct_count for r in profile.collect()} == {"a": 2, "b": 1, "c": 1}
+
+
 def test_column_profile(spark):
     rows = [("7", 1, None), (" ", None, None), ("", 1, None), (None, 2, None), ("7.0", 2, None), ("7", 2, None)]
     table = spark.createDataFrame(rows, "id string, n int, empty string")

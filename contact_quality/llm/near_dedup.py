@@ -20,7 +20,8 @@ reaches the threshold.  No link between different sets is lost:
    others yet, are settled by intersecting the sorted sets.
 5. **Components.** Links are merged to connected components.
 
-Equal sets count once from step 2 on, so groups of copies cost nothing.
+Equal sets count once: a task names the parts of a set only the first time, and where
+parts meet, what several tasks said of one set is merged.  So groups of copies cost nothing.
 
 Defined results: a null or blank text has no shingles and links with nothing;
 a text of fewer words than a shingle is one shingle.
@@ -54,6 +55,8 @@ BLOCK = 512
 SAMPLE, COMMON, MOST_COMMON = 64, 32, 10_000
 #: Texts that more than one document in so many has are joined without a shuffle.
 HOT = 1000
+#: Bits of a part's name.  Unrelated parts with equal names cost a comparison, but no link.
+NAME_BITS = 44
 #: Stands for a null doc_id in joins; it comes last, as null does in a minimum.
 NO_ID = (1 << 63) - 1
 
@@ -150,24 +153,28 @@ def part_names(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.nda
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), place[starts])
             name = np.append(name, mix(mix(empty[: wanted - len(name)] + way)))
         names.append(name)
-    return np.concatenate(names)
+    return np.concatenate(names) >> _U(64 - NAME_BITS)
 
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_id and the names of the first parts of each document's shingle set.
 
-    Equal sets have equal ids; a document without shingles has no set id.
+    Equal sets have equal ids; a document without shingles has no set id.  Of equal sets in
+    one task only the first has names.
     """
     levels = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = {None}
         for batch in batches:
             sizes, ids, parts = [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 size = len(shingles)
                 sizes.append(size)
                 ids.append(set_id(shingles) if size else None)
-                parts.append(_signed(part_names(shingles, levels.value, percent) if size else shingles))
+                fresh = ids[-1] not in named
+                named.add(ids[-1])
+                parts.append(_signed(part_names(shingles, levels.value, percent) if fresh else shingles[:0]))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column(0),
@@ -195,7 +202,8 @@ def dealt_ends(sets: DataFrame) -> DataFrame:
     """
     sampled = sets.where(F.pmod(F.xxhash64("set_id"), F.lit(SAMPLE)) == 0)
     common = (
-        sampled.select(F.explode("rare").alias("shingle"))
+        sampled.select(F.explode("rare").alias("shingle"), "set_id")
+        .distinct()
         .groupBy("shingle")
         .count()
         .where(F.col("count") >= COMMON)
@@ -235,6 +243,9 @@ def shared_ends(sets: DataFrame, percent: int) -> DataFrame:
             key, size, name = columns
             if not len(key):
                 continue
+            # Sets that several tasks named are next to each other.
+            fresh = np.append(True, (key[1:] != key[:-1]) | (name[1:] != name[:-1]))
+            key, size, name = columns = [column[fresh] for column in columns]
             # A size that no smaller one reaches begins a new band.
             cut = (key[1:] != key[:-1]) | (percent * size[1:] > 100 * size[:-1])
             bounds = np.concatenate([[0], np.flatnonzero(cut) + 1, [len(key)]])
@@ -503,11 +514,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .agg(
             F.min("doc_id").alias("first_id"),
             F.first("n_shingles").alias("n_shingles"),
-            F.first("rare").alias("rare"),
             F.count(F.lit(1)).alias("copies"),
         )
     )
-    shared = saved(shared_ends(sets, percent), "shared")
+    shared = saved(shared_ends(described, percent), "shared")
 
     def owned(members: DataFrame) -> DataFrame:
         """With the one document whose text stands for the set."""

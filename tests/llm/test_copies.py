@@ -113,6 +113,19 @@ def test_shingles_shared_by_chance_bring_no_texts_together(spark):
     assert near_dedup.shared_ends(sets, 85).count() < len(texts) / 10
 
 
+def test_parts_of_equal_texts_are_named_once_a_task(spark):
+    near_dedup.shared_dir(spark)
+    text = " ".join(f"word{i}" for i in range(60))
+    one, copies = _docs(spark, [text]), _docs(spark, [text] * 40)
+    names = [
+        near_dedup.document_sets(docs.coalesce(1), 4, 85).select(F.sum(F.size("rare"))).first()[0]
+        for docs in (one, copies)
+    ]
+    assert names[0] == names[1] > 0
+    # Four tasks name the set; it still doesn't meet itself.
+    assert near_dedup.shared_ends(near_dedup.document_sets(copies.repartition(4), 4, 85), 85).isEmpty()
+
+
 def test_no_documents(spark):
     assert near_duplicates(_docs(spark, [])).count() == 0
 

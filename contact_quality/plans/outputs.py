Evidence files (sink_evidence): the universe is built once

Symptom: Each of the five evidence files joined feeds, persons and phone history anew, and the file of shared phones did so twice.
Evidence: the profiler, 0.10 GB: 18.5 million rows read, 340 MB shuffle written and 396 MB read, 548 JVM CPU seconds a GB; 13 joins and 27 exchanges.
Fix: The three columns that the files need are saved as a stage first, and every file is written from that stage.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 657 s, shuffle 3.37 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 0.92 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 428 MB; at 6 GB of input CPU 5523 -> 1782 s, shuffle 21.09 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 20.63 -> 5.60 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 461 MB; with hot keys, at 1 GB of input CPU 1333 -> 648 s, shuffle 3.03 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 0.91 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 394 MB.

@@ -98,9 +98,15 @@ def sink_parquet(spark: SparkSession, tables_dir: str, path: str | None = None)
 
 
 def sink_evidence(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five phone-rule evidence files and read them back."""
+    """Write the five phone-rule evidence files and read them back.
+
+    What the files need of the universe is saved first, so it is built only once.
+    """
     target = out_dir or new_run_dir(spark, "evidence")
-    paths = write_evidence(inputs.universe_with_phone(spark, tables_dir), target)
+    stage = new_run_dir(spark, "evidence-universe")
+    universe = inputs.universe_with_phone(spark, tables_dir)
+    write_stage(universe.select("person_id", "phone", "active_flag"), stage)
+    paths = write_evidence(spark.read.parquet(stage), target)
     return read_evidence(spark, paths)
 
 

@@ -191,6 +191,19 @@ def test_evidence_and_report_files(spark, small_tables, scratch):
     assert first == "KPI_Name,Numerador_Vig,Denominador_Vig,Numerador_Act,Denominador_Act"
 
 
+def test_evidence_files_share_one_universe(spark, small_tables, scratch, monkeypatch):
+    sources = []
+
+    def write(df, path):
+        sources.append(df.inputFiles())
+        write_headed_csv(df, path)
+
+    monkeypatch.setattr(outputs, "write_headed_csv", write)
+    outputs.sink_evidence(spark, small_tables, f"{scratch}/evidence")
+    assert len(sources) == 5
+    assert not [file for files in sources for file in files if small_tables in file]
+
+
 def test_customer_id_extract(spark, small_tables, scratch):
     got = outputs.customer_id_extract(spark, small_tables, f"{scratch}/ids")
     from contact_quality.plans import inputs

@@ -17,33 +17,41 @@ PREFIX_LENGTH, RARE_SHARE = 3, 0.001
 def phone_handover(history: DataFrame) -> DataFrame:
     """Phones that several persons have held: at the same time, or one after the other.
 
-    Every period adds a holder on its first day and takes one away on the day it ends.
-    These changes are summed up per phone and day, so persons never meet in pairs, and
+    Most phones only ever have one person, so those of several are found first.  Every
+    period of these adds a holder on its first day and takes one away on the day it ends.
+    The changes are summed up per phone and day, so persons never meet in pairs, and
     a phone has no more rows to put in order than there are days.
     """
-    periods = phone_periods(history).where("phone <> ''")
-    change = F.explode(
+    # With the length as another key Spark can split the rows of a hot phone in the join.
+    periods = phone_periods(history, "period").where("phone <> ''").withColumn("length", F.length("phone"))
+    persons = (
+        periods.where("period = 1")
+        .groupBy("phone")
+        .agg(F.count(F.lit(1)).alias("persons"))
+        .where("persons >= 2")
+        .withColumn("length", F.length("phone"))
+    )
+    change = F.inline(
         F.array(
             F.struct(F.col("valid_from").alias("day"), F.lit(1).alias("more")),
             F.struct(F.col("valid_to").alias("day"), F.lit(-1).alias("more")),
         )
     )
     so_far = Window.partitionBy("phone").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    most = (
-        periods.select("phone", change.alias("change"))
-        .where("change.day IS NOT NULL")
-        .groupBy("phone", "change.day")
-        .agg(F.sum("change.more").alias("more"))
-        .withColumn("holders", F.sum("more").over(so_far))
-        .groupBy("phone")
-        .agg(F.max("holders").alias("most_at_once"), F.min_by("day", F.struct(-F.col("holders"), "day")).alias("peak_day"))
-    )
-    persons = (
-        periods.select("phone", "person_id").distinct().groupBy("phone").agg(F.count(F.lit(1)).alias("persons"))
-    )
     kind = F.when(F.col("most_at_once") >= 2, "shared").otherwise("passed_on")
-    return persons.where("persons >= 2").join(most, "phone").select(
-        "phone", "persons", "most_at_once", "peak_day", kind.alias("kind")
+    return (
+        periods.join(persons, ["phone", "length"])
+        .select("phone", "persons", change)
+        .where("day IS NOT NULL")
+        .groupBy("phone", "persons", "day")
+        .agg(F.sum("more").alias("more"))
+        .withColumn("holders", F.sum("more").over(so_far))
+        .groupBy("phone", "persons")
+        .agg(
+            F.max("holders").alias("most_at_once"),
+            F.min_by("day", F.struct(-F.col("holders"), "day")).alias("peak_day"),
+        )
+        .withColumn("kind", kind)
     )
 
 

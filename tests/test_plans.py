@@ -89,3 +89,34 @@ def test_rows_of_a_hot_phone_are_split(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_handover_counts_days_only_for_phones_of_several_persons(spark):
+    """Persons without an id are one person, and versions that come twice count once."""
+    from contact_quality.operators.phone_use import phone_handover
+
+    rows = [
+        ("1", "2020-01-01", 1, "55", "1"),
+        ("1", "2020-01-01", 1, "55", "1"),
+        ("1", "2020-02-01", 1, "55", "2"),
+        ("1", "2020-03-01", 1, "55", "1"),
+        ("1", "2020-04-01", 1, "55", "1"),
+        ("1", None, 1, "55", "3"),
+        (None, "2020-02-01", 1, "55", "1"),
+        (None, "2020-03-01", None, "55", "9"),
+        (None, "2020-04-01", 1, "55", "3"),
+        ("2", "2020-04-01", 1, "55", "3"),
+        ("3", "2020-01-01", 1, "", ""),
+        ("4", "2020-01-01", 1, "", ""),
+        ("5", "2020-01-01", 1, None, "7"),
+    ]
+    history = spark.createDataFrame(rows, "person_id string, changed_at string, seq int, prefix string, line string")
+    found = phone_handover(history)
+    assert sorted(map(tuple, found.select("phone", "persons", "most_at_once", "peak_day", "kind").collect())) == [
+        ("551", 2, 1, "2020-01-01", "passed_on"),
+        ("553", 2, 2, "2020-04-01", "shared"),
+    ]
+    # The days of phones are put in order above the join that leaves out phones of one person.
+    text = _plan_text(found)
+    assert text.index("sum(more") < text.index("Join [phone")
+    assert text.count("Join [phone") == 1
